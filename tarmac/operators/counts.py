@@ -44,16 +44,14 @@ def top_share(
     lookup joins only those k rows.
     """
     counts = count_by(flights, key)
-    total = counts.agg(F.sum("flights").alias("total"))
+    total = counts.agg(F.sum("flights")).scalar()
     top = counts.orderBy(F.col("flights").desc(), F.col(key).asc()).limit(k)
     order = Window.orderBy(F.col("flights").desc(), F.col(key).asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        top.join(F.broadcast(total), how="cross")
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .withColumn("share", F.try_divide(F.col("flights"), F.col("total")))
+        top.withColumn("rank", F.row_number().over(order).cast("int"))
+        .withColumn("share", F.try_divide(F.col("flights"), total))
         .withColumn("cumulative_share", F.sum("share").over(running))
-        .drop("total")
     )
     if names is not None:
         lookup = names.select(F.col(name_key).alias(key), F.col(name_col))
