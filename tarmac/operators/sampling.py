@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from tarmac.functions.keys import fold_number, key_hash, weighted_label
 from tarmac.schema import FLIGHT_KEY
 
+# Default seeds: the split and the folds use different ones, so fold and
+# split assignments are independent.
+SPLIT_SEED = 42
+FOLD_SEED = 7
+SAMPLE_SEED = 2024
+
 
 def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows, uniform without replacement.
@@ -45,12 +51,12 @@ def key_slice(df: DataFrame, column: str, first: int, last: int) -> DataFrame:
     return kept.withColumn("slice_value", F.col(column).cast("string"))
 
 
-def assign_split(df: DataFrame, seed: int = 42, weights: dict[str, float] | None = None, name: str = "split") -> DataFrame:
+def assign_split(df: DataFrame, seed: int = SPLIT_SEED, weights: dict[str, float] | None = None, name: str = "split") -> DataFrame:
     """Label each row with a weighted part, training 0.75 and validation 0.25 by default."""
     weights = weights or {"training": 0.75, "validation": 0.25}
     return df.withColumn(name, weighted_label(seed, weights))
 
 
-def assign_folds(df: DataFrame, k: int = 5, seed: int = 7, name: str = "fold") -> DataFrame:
+def assign_folds(df: DataFrame, k: int = 5, seed: int = FOLD_SEED, name: str = "fold") -> DataFrame:
     """Label each row with a fold from 1 to k of equal weight."""
     return df.withColumn(name, fold_number(seed, k))

@@ -24,3 +24,12 @@ def with_current(body: str) -> str:
 def load_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every flight in the folder's ``ontime`` table."""
     return current_flights(read_ontime(spark, data_dir))
+
+
+def current_or_load(spark: SparkSession, data_dir: str, flights: DataFrame | None) -> DataFrame:
+    """The given current-flights table, or the folder's current flights when none is given.
+
+    Jobs accept an already materialised table so a run of many summaries
+    deduplicates the deliveries once.
+    """
+    return flights if flights is not None else load_current_flights(spark, data_dir)

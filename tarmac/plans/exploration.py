@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import clock_number
 from tarmac.operators import counts, delays
 from tarmac.operators.versions import delivery_quality
-from tarmac.plans.common import load_current_flights, with_current
+from tarmac.plans.common import current_or_load, with_current
 from tarmac.schema import COUNT_DIMENSIONS, MEASURE_COLUMNS
 from tarmac.sources.tables import read_airports, read_carriers, read_ontime
 
@@ -37,13 +37,13 @@ CARRIER_COUNT_SQL = "SELECT UNIQUE_CARRIER, COUNT(UNIQUE_CARRIER) AS n FROM AIR
 SQL_CARRIER_COUNT_SQL = with_current(CARRIER_COUNT_SQL.replace("FROM AIR", "FROM current"))
 
 
-def sql_carrier_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_carrier_count(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Register the current flights as ``air`` and count flights per carrier in SQL text.
 
     ``COUNT(UNIQUE_CARRIER)`` skips nulls, so a null carrier would form a row with n = 0.
     Temp view names are case-insensitive, so the query can say ``AIR``.
     """
-    load_current_flights(spark, data_dir).createOrReplaceTempView("air")
+    current_or_load(spark, data_dir, flights).createOrReplaceTempView("air")
     return spark.sql(CARRIER_COUNT_SQL)
 
 
@@ -55,9 +55,9 @@ COUNT_BY_DIMENSION_SQL = with_current(
 )
 
 
-def count_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_dimension(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights per carrier, year, month, weekday, day of month, origin, destination and state, in one job."""
-    return counts.count_by_dimension(load_current_flights(spark, data_dir))
+    return counts.count_by_dimension(current_or_load(spark, data_dir, flights))
 
 
 TOP_CARRIERS_SHARE_SQL = with_current(
@@ -74,10 +74,10 @@ WHERE r.rank <= 5"""
 )
 
 
-def top_carriers_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_carriers_share(spark: SparkSession, data_dir: str, k: int = 5, flights: DataFrame | None = None) -> DataFrame:
     """The five carriers with the most flights, named, with their share and cumulative share."""
     top = counts.top_share(
-        load_current_flights(spark, data_dir),
+        current_or_load(spark, data_dir, flights),
         "UNIQUE_CARRIER",
         k,
         names=read_carriers(spark, data_dir),
@@ -98,9 +98,9 @@ SELECT 'dest', COUNT(*), AVG(n), CAST(MEDIAN(n) AS DOUBLE) FROM d"""
 )
 
 
-def group_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_size_summary(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Mean and median flights per airport, as origin and as destination."""
-    return counts.group_size_summary(load_current_flights(spark, data_dir))
+    return counts.group_size_summary(current_or_load(spark, data_dir, flights))
 
 
 DEPARTURE_STATUS_SHARES_SQL = with_current(
@@ -118,9 +118,9 @@ UNION ALL SELECT 'unknown', unknown, CAST(unknown AS DOUBLE) / NULLIF(total, 0)
 )
 
 
-def departure_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_status_shares(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights and share that departed late, on time, early, or with unknown delay."""
-    return counts.departure_status_shares(load_current_flights(spark, data_dir))
+    return counts.departure_status_shares(current_or_load(spark, data_dir, flights))
 
 
 DELAY_CONDITIONAL_RATES_SQL = with_current(
@@ -138,9 +138,9 @@ FROM t"""
 )
 
 
-def delay_conditional_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_conditional_rates(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Share late at both ends; chance of a late arrival given a late departure and the reverse."""
-    return counts.delay_conditional_rates(load_current_flights(spark, data_dir))
+    return counts.delay_conditional_rates(current_or_load(spark, data_dir, flights))
 
 
 TOP_K_ORIGINS_SQL = with_current(
@@ -154,9 +154,9 @@ WHERE r.rank <= 50"""
 )
 
 
-def top_k_origins(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+def top_k_origins(spark: SparkSession, data_dir: str, k: int = 50, flights: DataFrame | None = None) -> DataFrame:
     """The k busiest origins with their city; fewer rows when there are fewer origins."""
-    top = delays.busiest(load_current_flights(spark, data_dir), "ORIGIN", k)
+    top = delays.busiest(current_or_load(spark, data_dir, flights), "ORIGIN", k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("flights").desc(), F.col("ORIGIN").asc())).cast("int")
     )
@@ -171,9 +171,9 @@ MEAN_DELAY_BY_CARRIER_SQL = with_current(
 )
 
 
-def mean_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_delay_by_carrier(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Mean departure delay, floored at zero, per carrier."""
-    return delays.mean_by(load_current_flights(spark, data_dir), ["UNIQUE_CARRIER"])
+    return delays.mean_by(current_or_load(spark, data_dir, flights), ["UNIQUE_CARRIER"])
 
 
 MEAN_DELAY_BY_CARRIER_WEEKDAY_SQL = with_current(
@@ -182,9 +182,9 @@ MEAN_DELAY_BY_CARRIER_WEEKDAY_SQL = with_current(
 )
 
 
-def mean_delay_by_carrier_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_delay_by_carrier_weekday(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Mean departure delay, floored at zero, per carrier and day of week."""
-    return delays.mean_by(load_current_flights(spark, data_dir), ["UNIQUE_CARRIER", "DAY_OF_WEEK"])
+    return delays.mean_by(current_or_load(spark, data_dir, flights), ["UNIQUE_CARRIER", "DAY_OF_WEEK"])
 
 
 ROUTE_DELAY_SUMMARY_SQL = with_current(
@@ -197,9 +197,9 @@ SELECT *, CAST(row_number() OVER (ORDER BY mean_delay DESC NULLS LAST, route) AS
 )
 
 
-def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_summary(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Min, mean and max departure delay per directional route, worst mean first."""
-    return delays.route_delay_summary(load_current_flights(spark, data_dir))
+    return delays.route_delay_summary(current_or_load(spark, data_dir, flights))
 
 
 ORIGIN_DELAY_STATS_SQL = with_current(
@@ -211,12 +211,12 @@ FROM current WHERE ORIGIN IN (SELECT ORIGIN FROM hubs) GROUP BY ORIGIN"""
 )
 
 
-def origin_delay_stats(spark: SparkSession, data_dir: str, hubs: list[str] | None = None) -> DataFrame:
+def origin_delay_stats(spark: SparkSession, data_dir: str, hubs: list[str] | None = None, flights: DataFrame | None = None) -> DataFrame:
     """Count, mean, median, sd and standard error of departure delay at hub origins.
 
     Without a hub list, the ten busiest origins are the hubs.
     """
-    return delays.origin_delay_stats(load_current_flights(spark, data_dir), hubs=hubs)
+    return delays.origin_delay_stats(current_or_load(spark, data_dir, flights), hubs=hubs)
 
 
 WORST_ORIGINS_WITH_TIES_SQL = with_current(
@@ -226,9 +226,9 @@ SELECT * FROM r WHERE rank <= 10"""
 )
 
 
-def worst_origins_with_ties(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def worst_origins_with_ties(spark: SparkSession, data_dir: str, top: int = 10, flights: DataFrame | None = None) -> DataFrame:
     """Origins with the ten highest mean departure delays, keeping ties at the cut."""
-    return delays.worst_with_ties(load_current_flights(spark, data_dir), "ORIGIN", "DEP_DELAY_NEW", top)
+    return delays.worst_with_ties(current_or_load(spark, data_dir, flights), "ORIGIN", "DEP_DELAY_NEW", top)
 
 
 COLUMN_CENTER_STATS_SQL = with_current(
@@ -249,9 +249,9 @@ def measure_columns(flights: DataFrame) -> DataFrame:
     )
 
 
-def column_center_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_center_stats(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Count, mean, median, min and max of the main measures, nulls ignored, in one aggregate."""
-    measures = measure_columns(load_current_flights(spark, data_dir))
+    measures = measure_columns(current_or_load(spark, data_dir, flights))
     aggs = []
     for c in MEASURE_COLUMNS:
         x = F.col(c)
@@ -287,9 +287,9 @@ FROM current GROUP BY 1"""
 )
 
 
-def delay_rate_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_rate_by_daypart(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Share of flights with a late departure per part of the scheduled departure day."""
-    return delays.delay_rate_by_daypart(load_current_flights(spark, data_dir))
+    return delays.delay_rate_by_daypart(current_or_load(spark, data_dir, flights))
 
 
 LONG_DELAYS_BY_DAYPART_SQL = with_current(
@@ -297,9 +297,9 @@ LONG_DELAYS_BY_DAYPART_SQL = with_current(
 )
 
 
-def long_delays_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_delays_by_daypart(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights departing more than twenty minutes late per part of the day."""
-    return delays.long_delays_by_daypart(load_current_flights(spark, data_dir))
+    return delays.long_delays_by_daypart(current_or_load(spark, data_dir, flights))
 
 
 LATE_AIRCRAFT_IMPACT_SQL = with_current(
@@ -309,9 +309,9 @@ FROM current WHERE DEP_DELAY >= 1 AND LATE_AIRCRAFT_DELAY > 1"""
 )
 
 
-def late_aircraft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_aircraft_impact(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Mean departure and late-aircraft delay among delayed flights with a late inbound aircraft."""
-    return delays.late_aircraft_impact(load_current_flights(spark, data_dir))
+    return delays.late_aircraft_impact(current_or_load(spark, data_dir, flights))
 
 
 # --- trends ----------------------------------------------------------------
@@ -323,10 +323,10 @@ FROM current GROUP BY YEAR"""
 )
 
 
-def yearly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_delay_trend(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per year, mean signed and floored departure and arrival delays."""
     return delays.mean_trend(
-        load_current_flights(spark, data_dir),
+        current_or_load(spark, data_dir, flights),
         ["YEAR"],
         {
             "mean_dep_delay": "DEP_DELAY",
@@ -343,10 +343,10 @@ MONTHLY_DELAY_TREND_SQL = with_current(
 )
 
 
-def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_delay_trend(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per calendar month, all years pooled, mean departure and arrival delay."""
     return delays.mean_trend(
-        load_current_flights(spark, data_dir), ["MONTH"], {"mean_dep_delay": "DEP_DELAY", "mean_arr_delay": "ARR_DELAY"}
+        current_or_load(spark, data_dir, flights), ["MONTH"], {"mean_dep_delay": "DEP_DELAY", "mean_arr_delay": "ARR_DELAY"}
     )
 
 
@@ -356,9 +356,9 @@ FROM current WHERE FL_DATE = DATE '2000-01-01' AND {_ARR_HOUR_SQL} IS NOT NULL G
 )
 
 
-def hourly_arrival_delay(spark: SparkSession, data_dir: str, day: str = "2000-01-01") -> DataFrame:
+def hourly_arrival_delay(spark: SparkSession, data_dir: str, day: str = "2000-01-01", flights: DataFrame | None = None) -> DataFrame:
     """For one date, mean arrival delay per scheduled arrival hour."""
-    return delays.hourly_arrival_delay(load_current_flights(spark, data_dir), day)
+    return delays.hourly_arrival_delay(current_or_load(spark, data_dir, flights), day)
 
 
 NEXT_HOUR_DELAY_SQL = with_current(
@@ -371,9 +371,9 @@ FROM h"""
 )
 
 
-def next_hour_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_hour_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per date and arrival hour, the mean arrival delay beside the next present hour's mean."""
-    return delays.next_hour_delay(load_current_flights(spark, data_dir))
+    return delays.next_hour_delay(current_or_load(spark, data_dir, flights))
 
 
 CARRIER_MONTHLY_ONTIME_RATE_SQL = with_current(
@@ -390,9 +390,9 @@ WINDOW w AS (PARTITION BY UNIQUE_CARRIER ORDER BY YEAR * 12 + MONTH RANGE BETWEE
 )
 
 
-def carrier_monthly_ontime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly_ontime_rate(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per carrier and month, on-time share of operated flights and its trailing twelve-month share."""
-    return delays.monthly_ontime_rate(load_current_flights(spark, data_dir))
+    return delays.monthly_ontime_rate(current_or_load(spark, data_dir, flights))
 
 
 # --- deliveries --------------------------------------------------------------

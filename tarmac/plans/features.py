@@ -7,22 +7,20 @@ whole-stage code. The ``*_SQL`` constants state each result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import clock, features
 from tarmac.functions.keys import key_hash_sql
 from tarmac.operators import profiling, quantiles, sampling
+from tarmac.operators.sampling import FOLD_SEED, SAMPLE_SEED, SPLIT_SEED
+from tarmac.operators.schedule import with_departure_time_features
 from tarmac.operators.versions import current_flights
 from tarmac.plans.common import load_current_flights, with_current
 from tarmac.schema import FLIGHT_KEY, ONTIME_FIELDS
 from tarmac.sources.tables import read_ontime
 
 KEY_SQL = ", ".join(FLIGHT_KEY)
-SPLIT_SEED = 42
-FOLD_SEED = 7
-SAMPLE_SEED = 2024
 
 
 def _keyed(df: DataFrame, columns: dict) -> DataFrame:
@@ -126,30 +124,6 @@ FROM v"""
 )
 
 
-def hour_bucketizer(input_col: str, output_col: str) -> Bucketizer:
-    """Bucketizer over the scheduled-departure hour splits; values must be pre-filtered to the split range."""
-    return Bucketizer(splits=clock.HOUR_BUCKET_SPLITS, inputCol=input_col, outputCol=output_col, handleInvalid="keep")
-
-
-def with_departure_time_features(df: DataFrame, clock_col: str = "CRS_DEP_TIME") -> DataFrame:
-    """Add CRS_DEP_BUCKET_HOUR, CRS_DEP_BUCKET_TOD and DEP_HOUR from the scheduled departure clock."""
-    number = clock.clock_number(clock_col)
-    staged = df.withColumns(
-        {
-            "_dep_clock": number,
-            "_dep_clock_in_range": clock.in_bucket_range(number),
-        }
-    )
-    bucketed = hour_bucketizer("_dep_clock_in_range", "_dep_bucket").transform(staged)
-    return bucketed.withColumns(
-        {
-            "CRS_DEP_BUCKET_HOUR": F.col("_dep_bucket").cast("int"),
-            "CRS_DEP_BUCKET_TOD": clock.daypart("_dep_clock"),
-            "DEP_HOUR": clock.departure_hour("_dep_clock"),
-        }
-    ).drop("_dep_clock", "_dep_clock_in_range", "_dep_bucket")
-
-
 def departure_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour bucket, part of day and true hour of each flight's scheduled departure."""
     out = with_departure_time_features(load_current_flights(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import FLIGHT_FIELDS, PARSED_COLUMNS
-from tarmac.session import ensure_checkpoint_dir
+from tarmac.session import cut_lineage
 from tarmac.sources.csv_files import write_flights_table
 from tarmac.sources.csv_lines import (
     FIELD_COUNT,
@@ -79,13 +79,12 @@ def ingest_lines(lines: DataFrame) -> ParsedLines:
 def run_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> IngestRun:
     """Parse, write flights partitioned by YEAR and MONTH, write the quarantine, and report per file.
 
-    The parsed lines are written once each: flights and quarantine come from
-    one pass over the input whose result is checkpointed to the shared
-    checkpoint folder, so neither write re-parses and lineage stays short.
+    Flights and quarantine come from one parse of the input, materialised
+    once (checkpointed when a shared checkpoint folder is configured), so
+    neither write re-parses and lineage stays short.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    classified = classify_lines(lines).checkpoint()
-    parsed = parse_data_lines(classified.filter(F.col("kind") == "data")).checkpoint()
+    classified = cut_lineage(classify_lines(lines))
+    parsed = cut_lineage(parse_data_lines(classified.filter(F.col("kind") == "data")))
     write_flights_table(parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS), table_path, mode="overwrite")
     parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
         "overwrite"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import clock
 from tarmac.operators import distributions, profiling
-from tarmac.plans.common import load_current_flights, with_current
+from tarmac.plans.common import current_or_load, with_current
 from tarmac.plans.exploration import measure_columns
 from tarmac.schema import CORRELATION_COLUMNS, MEASURE_COLUMNS
 
@@ -35,9 +35,9 @@ CORRELATION_MATRIX_SQL = with_current(
 )
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Pearson r between the nine numeric flight columns over rows complete in all nine."""
-    return profiling.correlation_matrix(load_current_flights(spark, data_dir), CORRELATION_COLUMNS)
+    return profiling.correlation_matrix(current_or_load(spark, data_dir, flights), CORRELATION_COLUMNS)
 
 
 CORRELATION_RANKING_SQL = (
@@ -51,9 +51,9 @@ JOIN best b ON b.col_a = s.column_name AND b.pos = 1"""
 )
 
 
-def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_ranking(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per numeric column: total squared correlation with the others and its strongest partner."""
-    return profiling.correlation_ranking(correlation_matrix(spark, data_dir))
+    return profiling.correlation_ranking(correlation_matrix(spark, data_dir, flights))
 
 
 def _skew_sql(c: str) -> str:
@@ -74,15 +74,15 @@ FROM s"""
 )
 
 
-def skewness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def skewness_profile(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Which main measures are right-skewed, left-skewed or symmetric."""
-    return profiling.skewness_profile(measure_columns(load_current_flights(spark, data_dir)), MEASURE_COLUMNS)
+    return profiling.skewness_profile(measure_columns(current_or_load(spark, data_dir, flights)), MEASURE_COLUMNS)
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Approximate distinct directional routes per carrier and year, with exact flight counts."""
     return profiling.approx_distinct_by(
-        load_current_flights(spark, data_dir), ["UNIQUE_CARRIER", "YEAR"], ["ORIGIN", "DEST"], "routes"
+        current_or_load(spark, data_dir, flights), ["UNIQUE_CARRIER", "YEAR"], ["ORIGIN", "DEST"], "routes"
     )
 
 
@@ -111,10 +111,11 @@ DENSITY_SQL = _density_sql("CAST(DEP_DELAY AS DOUBLE)", None, -10.0, 120.0)
 
 
 def density(
-    spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float | None = -10.0, hi: float | None = 120.0
+    spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float | None = -10.0, hi: float | None = 120.0,
+    flights: DataFrame | None = None,
 ) -> DataFrame:
     """Kernel density of one measure on a 512-point grid, within optional limits."""
-    return distributions.kernel_density(load_current_flights(spark, data_dir), column, lo=lo, hi=hi)
+    return distributions.kernel_density(current_or_load(spark, data_dir, flights), column, lo=lo, hi=hi)
 
 
 _DAYPART_SQL = (
@@ -126,10 +127,11 @@ DENSITY_BY_GROUP_SQL = _density_sql("CAST(DEP_DELAY AS DOUBLE)", _DAYPART_SQL, 1
 
 
 def density_by_group(
-    spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float = 1.0, hi: float = 60.0
+    spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float = 1.0, hi: float = 60.0,
+    flights: DataFrame | None = None,
 ) -> DataFrame:
     """One kernel density per part of the day (by default), each with its own bandwidth and grid."""
-    flights = load_current_flights(spark, data_dir)
+    flights = current_or_load(spark, data_dir, flights)
     group = clock.daypart(clock.clock_number("CRS_DEP_TIME"))
     return distributions.kernel_density(flights, column, group=group, lo=lo, hi=hi)
 
@@ -142,10 +144,11 @@ FROM current WHERE DISTANCE IS NOT NULL AND ARR_DELAY IS NOT NULL GROUP BY 1, 2"
 
 
 def joint_histogram(
-    spark: SparkSession, data_dir: str, x: str = "DISTANCE", x_width: float = 100.0, y: str = "ARR_DELAY", y_width: float = 10.0
+    spark: SparkSession, data_dir: str, x: str = "DISTANCE", x_width: float = 100.0, y: str = "ARR_DELAY", y_width: float = 10.0,
+    flights: DataFrame | None = None,
 ) -> DataFrame:
     """Joint counts of two measures in rectangular bins (arrival delay against distance by default)."""
-    return distributions.joint_histogram(load_current_flights(spark, data_dir), x, x_width, y, y_width)
+    return distributions.joint_histogram(current_or_load(spark, data_dir, flights), x, x_width, y, y_width)
 
 
 HISTOGRAM_BY_GROUP_SQL = with_current(
@@ -157,10 +160,11 @@ SELECT grp, bin_lo, flights, CAST(flights AS DOUBLE) / SUM(flights) OVER (PARTIT
 
 
 def histogram_by_group(
-    spark: SparkSession, data_dir: str, group: str = "ORIGIN", value: str = "DEP_DELAY_NEW", width: float = 15.0
+    spark: SparkSession, data_dir: str, group: str = "ORIGIN", value: str = "DEP_DELAY_NEW", width: float = 15.0,
+    flights: DataFrame | None = None,
 ) -> DataFrame:
     """Binned spread of a delay within each group, with shares that sum to 1 per group."""
-    return distributions.histogram_by_group(load_current_flights(spark, data_dir), group, value, width)
+    return distributions.histogram_by_group(current_or_load(spark, data_dir, flights), group, value, width)
 
 
 _ARR_INT_SQL = "TRY_CAST(trim(CRS_ARR_TIME) AS INTEGER)"
@@ -186,9 +190,9 @@ FROM s"""
 )
 
 
-def smoothed_delay_by_hour(spark: SparkSession, data_dir: str, half_width: float = 6.0) -> DataFrame:
+def smoothed_delay_by_hour(spark: SparkSession, data_dir: str, half_width: float = 6.0, flights: DataFrame | None = None) -> DataFrame:
     """Per carrier, a local linear smooth of arrival delay against scheduled arrival hour (0 to 23)."""
-    flights = load_current_flights(spark, data_dir)
+    flights = current_or_load(spark, data_dir, flights)
     curve = distributions.local_linear_smoother(
         flights, "UNIQUE_CARRIER", clock.clock_hour("CRS_ARR_TIME"), "ARR_DELAY", list(range(24)), half_width
     )

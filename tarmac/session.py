@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock arithmetic and adaptive execution,
 # which coalesces small shuffle partitions and splits skewed ones at run time.
@@ -55,3 +56,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def configured_checkpoint_root(spark: SparkSession) -> str | None:
+    """The checkpoint root when the cluster names one, else None."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame that later stages reuse many times.
+
+    With a shared checkpoint folder configured, the rows are checkpointed
+    there, so a lost executor never forces recomputation of the upstream
+    shuffles. Without one, they are persisted in memory and on disk and Spark
+    recomputes lost blocks from lineage.
+    """
+    spark = df.sparkSession
+    if configured_checkpoint_root(spark):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def artifact_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a saved artefact (such as a model): under the checkpoint root or the warehouse."""
+    root = configured_checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return os.path.join(root, "tarmac-artifacts", f"{name}-{uuid.uuid4().hex[:12]}")
