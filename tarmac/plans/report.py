@@ -62,7 +62,8 @@ RAW_REPORTS = {
 
 def write_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the folder's current flights once, partitioned by year, and read them back."""
-    load_current_flights(spark, data_dir).write.mode("errorifexists").partitionBy("YEAR").parquet(path)
+    current = load_current_flights(spark, data_dir).hint("rebalance", "YEAR")
+    current.write.mode("errorifexists").partitionBy("YEAR").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -57,10 +57,11 @@ def read_flight_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def write_flights_table(flights: DataFrame, path: str, mode: str = "append") -> None:
     """Write typed flight rows as parquet partitioned by YEAR and MONTH.
 
-    Rows are clustered by partition first, so each task writes few files.
+    Rows are rebalanced by partition first, so each month is written as few
+    files, while adaptive execution still splits a month too large for one task.
     """
     (
-        flights.repartition("YEAR", "MONTH")
+        flights.hint("rebalance", "YEAR", "MONTH")
         .write.mode(mode)
         .partitionBy("YEAR", "MONTH")
         .parquet(path)
