@@ -160,3 +160,54 @@ def monthly_ontime_rate(flights: DataFrame, on_time_below: float = 15.0, months:
         F.try_divide(F.col("on_time"), F.col("operated")).alias("rate"),
         F.try_divide(F.sum("on_time").over(trailing), F.sum("operated").over(trailing)).alias("rolling_12m_rate"),
     )
+
+
+CANCELLATION_CODES = ["A", "B", "C", "D"]
+DELAY_CAUSES = {
+    "carrier_share": "CARRIER_DELAY",
+    "weather_share": "WEATHER_DELAY",
+    "nas_share": "NAS_DELAY",
+    "security_share": "SECURITY_DELAY",
+    "late_aircraft_share": "LATE_AIRCRAFT_DELAY",
+}
+
+
+def cancellation_rates(flights: DataFrame) -> DataFrame:
+    """Per carrier and month: flights, cancellations, their share, and cancellations by code."""
+    cancelled = F.col("CANCELLED") == 1
+    by_code = [F.count_if(cancelled & (F.col("CANCELLATION_CODE") == c)).alias(f"code_{c.lower()}") for c in CANCELLATION_CODES]
+    monthly = flights.groupBy("UNIQUE_CARRIER", "YEAR", "MONTH").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(cancelled).alias("cancelled"), *by_code
+    )
+    return monthly.select(
+        "UNIQUE_CARRIER",
+        "YEAR",
+        "MONTH",
+        "flights",
+        "cancelled",
+        F.try_divide(F.col("cancelled"), F.col("flights")).alias("cancelled_share"),
+        *[f"code_{c.lower()}" for c in CANCELLATION_CODES],
+    )
+
+
+def delay_cause_shares(flights: DataFrame, late_from: float = 15.0) -> DataFrame:
+    """Per carrier and year: the share of late-arrival minutes attributed to each cause.
+
+    Uses flights at least ``late_from`` minutes late with all five cause
+    columns present; shares divide each cause's minutes by all cause minutes.
+    """
+    causes = list(DELAY_CAUSES.values())
+    late = flights.filter(F.col("ARR_DELAY") >= late_from).dropna(subset=causes)
+    total = sum((F.col(c) for c in causes[1:]), F.col(causes[0]))
+    sums = late.groupBy("UNIQUE_CARRIER", "YEAR").agg(
+        F.count(F.lit(1)).alias("delayed_flights"),
+        F.sum(total).alias("cause_minutes"),
+        *[F.sum(c).alias(f"_{c}") for c in causes],
+    )
+    return sums.select(
+        "UNIQUE_CARRIER",
+        "YEAR",
+        "delayed_flights",
+        "cause_minutes",
+        *[F.try_divide(F.col(f"_{c}"), F.col("cause_minutes")).alias(name) for name, c in DELAY_CAUSES.items()],
+    )

@@ -7,7 +7,7 @@ row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.keys import fold_number, key_hash, weighted_label
@@ -20,14 +20,39 @@ FOLD_SEED = 7
 SAMPLE_SEED = 2024
 
 
+# Hash buckets used to find the sample's cutoff: a bounded histogram (at most
+# 2^20 rows) whatever the table size.
+SAMPLE_BUCKET_BITS = 20
+
+
 def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows, uniform without replacement.
 
-    Rows are ranked by a seeded hash of their key and the first ``n`` kept:
-    a top-n per task followed by a merge of at most ``n`` rows per task.
+    Rows are ranked by a seeded hash of their key and the ``n`` smallest are
+    kept, ties broken by the key. A plain top-n would merge up to n rows from
+    every task in one task. Instead a histogram of the hash's top bits finds
+    the smallest bucket prefix holding at least n rows (a scalar subquery
+    over at most 2^20 buckets), so only about n rows, plus one bucket, reach
+    the final top-n. The result is the same exact sample.
     """
     key = key or FLIGHT_KEY
-    return df.withColumn("_sample_rank", key_hash(seed, key)).orderBy("_sample_rank", *key).limit(n).drop("_sample_rank")
+    rank = key_hash(seed, key)
+    ranked = df.withColumn("_sample_rank", rank).withColumn(
+        "_sample_bucket", F.shiftright(F.col("_sample_rank"), 32 - SAMPLE_BUCKET_BITS)
+    )
+    histogram = ranked.groupBy("_sample_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy("_sample_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cutoff = (
+        histogram.withColumn("_through", F.sum("_rows").over(running))
+        .agg(
+            F.coalesce(
+                F.min(F.when(F.col("_through") >= F.lit(n), F.col("_sample_bucket"))), F.max("_sample_bucket")
+            )
+        )
+        .scalar()
+    )
+    candidates = ranked.filter(F.col("_sample_bucket") <= cutoff)
+    return candidates.orderBy("_sample_rank", *key).limit(n).drop("_sample_rank", "_sample_bucket")
 
 
 def key_slice(df: DataFrame, column: str, first: int, last: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.clock import clock_number
 from tarmac.operators import counts, delays
+from tarmac.operators.quantiles import percentile_disc
 from tarmac.operators.versions import delivery_quality
 from tarmac.plans.common import current_or_load, with_current
 from tarmac.schema import COUNT_DIMENSIONS, MEASURE_COLUMNS
@@ -417,3 +418,65 @@ def delivery_quality_report(spark: SparkSession, data_dir: str, late_after_days:
     return delivery_quality(read_ontime(spark, data_dir), late_after_days).select(
         "SOURCE_FILE", "rows", "repeat_rows", "superseded_rows", "late_rows", "first_loaded", "last_loaded"
     )
+
+
+# --- further summaries ---------------------------------------------------------
+
+CANCELLATION_RATES_SQL = with_current(
+    """SELECT UNIQUE_CARRIER, YEAR, MONTH, COUNT(*) AS flights, COUNT(*) FILTER (WHERE CANCELLED = 1) AS cancelled,
+  CAST(COUNT(*) FILTER (WHERE CANCELLED = 1) AS DOUBLE) / COUNT(*) AS cancelled_share,
+  COUNT(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'A') AS code_a,
+  COUNT(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'B') AS code_b,
+  COUNT(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'C') AS code_c,
+  COUNT(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'D') AS code_d
+FROM current GROUP BY 1, 2, 3"""
+)
+
+
+def cancellation_rates(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Per carrier and month: cancelled share of current flights and cancellations by code."""
+    return delays.cancellation_rates(current_or_load(spark, data_dir, flights))
+
+
+_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY", "LATE_AIRCRAFT_DELAY"]
+DELAY_CAUSE_SHARES_SQL = with_current(
+    f""", late AS (SELECT * FROM current WHERE ARR_DELAY >= 15 AND {" AND ".join(f"{c} IS NOT NULL" for c in _CAUSES)}),
+s AS (
+  SELECT UNIQUE_CARRIER, YEAR, COUNT(*) AS delayed_flights, SUM({" + ".join(_CAUSES)}) AS cause_minutes,
+         {", ".join(f"SUM({c}) AS s_{c}" for c in _CAUSES)}
+  FROM late GROUP BY 1, 2)
+SELECT UNIQUE_CARRIER, YEAR, delayed_flights, cause_minutes,
+  {", ".join(f"s_{c} / NULLIF(cause_minutes, 0) AS {n}" for c, n in zip(_CAUSES, ["carrier_share", "weather_share", "nas_share", "security_share", "late_aircraft_share"]))}
+FROM s"""
+)
+
+
+def delay_cause_shares(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Per carrier and year: share of late-arrival minutes by cause (carrier, weather, NAS, security, late aircraft)."""
+    return delays.delay_cause_shares(current_or_load(spark, data_dir, flights))
+
+
+ROUTE_DELAY_QUANTILES_SQL = with_current(
+    """, v AS (
+  SELECT ORIGIN || '-' || DEST AS route, DEP_DELAY_NEW AS x,
+         row_number() OVER (PARTITION BY ORIGIN, DEST ORDER BY DEP_DELAY_NEW) AS pos,
+         COUNT(*) OVER (PARTITION BY ORIGIN, DEST) AS n
+  FROM current WHERE DEP_DELAY_NEW IS NOT NULL)
+SELECT route, n,
+  MIN(x) FILTER (WHERE pos = greatest(1, CAST(ceil(0.25 * n) AS BIGINT))) AS q1,
+  MIN(x) FILTER (WHERE pos = greatest(1, CAST(ceil(0.5 * n) AS BIGINT))) AS median,
+  MIN(x) FILTER (WHERE pos = greatest(1, CAST(ceil(0.75 * n) AS BIGINT))) AS q3
+FROM v GROUP BY route, n"""
+)
+
+
+def route_delay_quantiles(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Per directional route: exact quartiles of the floored departure delay (position max(1, ceil(p n)))."""
+    flights = current_or_load(spark, data_dir, flights).filter(F.col("DEP_DELAY_NEW").isNotNull())
+    route = F.concat_ws("-", F.col("ORIGIN"), F.col("DEST")).alias("route")
+    return flights.select(route, F.col("DEP_DELAY_NEW").cast("double").alias("x")).groupBy("route").agg(
+        F.count(F.lit(1)).alias("n"),
+        percentile_disc("x", 0.25).alias("q1"),
+        percentile_disc("x", 0.5).alias("median"),
+        percentile_disc("x", 0.75).alias("q3"),
+    )

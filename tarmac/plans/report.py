@@ -51,6 +51,9 @@ CURRENT_FLIGHT_REPORTS = {
     "joint_histogram": pr.joint_histogram,
     "histogram_by_group": pr.histogram_by_group,
     "smoothed_delay_by_hour": pr.smoothed_delay_by_hour,
+    "cancellation_rates": ex.cancellation_rates,
+    "delay_cause_shares": ex.delay_cause_shares,
+    "route_delay_quantiles": ex.route_delay_quantiles,
 }
 
 # Report tables computed from the raw deliveries.

@@ -31,6 +31,9 @@ CASES = [
     (ex.next_hour_delay, ex.NEXT_HOUR_DELAY_SQL),
     (ex.carrier_monthly_ontime_rate, ex.CARRIER_MONTHLY_ONTIME_RATE_SQL),
     (ex.delivery_quality_report, ex.DELIVERY_QUALITY_REPORT_SQL),
+    (ex.cancellation_rates, ex.CANCELLATION_RATES_SQL),
+    (ex.delay_cause_shares, ex.DELAY_CAUSE_SHARES_SQL),
+    (ex.route_delay_quantiles, ex.ROUTE_DELAY_QUANTILES_SQL),
 ]
 
 
