@@ -43,32 +43,33 @@ def delivery_quality(rows: DataFrame, late_after_days: int = 45) -> DataFrame:
     """Per delivered file: rows, exact repeats, superseded rows and late rows.
 
     - ``repeat_rows``: rows minus distinct rows. Rows of one flight loaded at
-      the same instant are identical, so a repeat is a row whose predecessor in
-      (flight, load time) order has the same load time.
+      the same instant are identical, so each (flight, load time) group of
+      ``c`` rows holds ``c - 1`` repeats.
     - ``superseded_rows``: rows whose flight has a later load anywhere.
     - ``late_rows``: rows loaded more than ``late_after_days`` days after
       midnight UTC of the first day of the month after the flight's month.
 
-    One shuffle on the flight key serves both window columns, then a partial
-    aggregation per file.
+    Copies collapse first in a partially aggregated count per (flight, load
+    time), so even a flight repeated a billion times reaches the window below
+    as one row per task; the window then sees a few load times per flight.
     """
-    by_flight = Window.partitionBy(*FLIGHT_KEY)
-    in_load_order = by_flight.orderBy(F.col(LOADED_AT))
+    loads = rows.groupBy(*FLIGHT_KEY, LOADED_AT, "SOURCE_FILE").agg(F.count(F.lit(1)).alias("_copies"))
     loaded = F.col(LOADED_AT)
     month_end = F.add_months(F.trunc("FL_DATE", "month"), 1)
     late_limit_seconds = (F.unix_date(month_end) + F.lit(late_after_days)).cast("long") * F.lit(86400)
-    marked = rows.select(
+    copies = F.col("_copies")
+    marked = loads.select(
         "SOURCE_FILE",
         loaded,
-        (F.lag(loaded).over(in_load_order) == loaded).alias("is_repeat"),
-        (loaded < F.max(loaded).over(by_flight)).alias("is_superseded"),
-        (F.unix_seconds(loaded) > late_limit_seconds).alias("is_late"),
+        copies,
+        F.when(loaded < F.max(loaded).over(Window.partitionBy(*FLIGHT_KEY)), copies).otherwise(0).alias("_superseded"),
+        F.when(F.unix_seconds(loaded) > late_limit_seconds, copies).otherwise(0).alias("_late"),
     )
     return marked.groupBy("SOURCE_FILE").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(F.col("is_repeat"), F.lit(False))).alias("repeat_rows"),
-        F.count_if(F.col("is_superseded")).alias("superseded_rows"),
-        F.count_if(F.col("is_late")).alias("late_rows"),
+        F.sum(copies).alias("rows"),
+        F.sum(copies - 1).alias("repeat_rows"),
+        F.sum("_superseded").cast("long").alias("superseded_rows"),
+        F.sum("_late").cast("long").alias("late_rows"),
         F.min(loaded).alias("first_loaded"),
         F.max(loaded).alias("last_loaded"),
     )
