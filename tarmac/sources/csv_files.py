@@ -42,12 +42,15 @@ def read_flight_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain ``spark.read.csv`` of well-formed files with the declared flight schema.
 
     For trusted files only: it does not quarantine malformed lines. Clock
-    fields stay text (no inference turning ``0059`` into 59); ``NA`` is null.
+    fields stay text (no inference turning ``0059`` into 59), blanks are kept,
+    and ``NA`` is null.
     """
     return (
         spark.read.option("header", True)
         .option("nullValue", "NA")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .schema(FLIGHT_SCHEMA)
         .csv(paths)

@@ -187,3 +187,24 @@ def test_run_ingest_writes_partitioned_table(spark, sf_tiny, scratch_dir):
     totals = run.report.agg(F.sum("lines_read"), F.sum("lines_loaded"), F.sum("lines_quarantined")).first()
     assert totals[0] == lines.count() and totals[1] == table.count()
     assert totals[2] == spark.read.parquet(run.quarantine_path).count()
+
+
+def test_csv_round_trip_keeps_zeros_and_nulls(spark, sf_tiny, scratch_dir):
+    from tarmac.plans.common import load_current_flights
+    from tarmac.schema import FLIGHT_COLUMNS
+    from tarmac.sources.csv_files import read_flight_csv
+
+    flights = load_current_flights(spark, sf_tiny).select(*FLIGHT_COLUMNS)
+    path = os.path.join(scratch_dir, "csv")
+    (
+        flights.write.option("header", True)
+        .option("nullValue", "NA")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    back = read_flight_csv(spark, path)
+    assert back.columns == FLIGHT_COLUMNS
+    assert spark_rows(back) == spark_rows(flights)
+    assert back.filter(F.col("CRS_DEP_TIME").startswith("0")).count() > 0

@@ -95,3 +95,12 @@ def test_lasso_search_laws(spark, sf_small):
     assert all(a >= b for a, b in zip(nonzero, nonzero[1:]))
     best = [r for r in table if r.best][0]
     assert best.mean_rmse == min(r.mean_rmse for r in table)
+
+
+def test_formula_matches_assembler(spark, sf_tiny):
+    rows = mf.model_rows(m.model_table(spark, sf_tiny), mf.TUNING_INPUTS, None)
+    by_list = mf.assemble(rows, mf.TUNING_FEATURES).select(*m.FLIGHT_KEY, "label", "features")
+    by_formula = mf.assemble_formula(rows, mf.formula_for(mf.TUNING_FEATURES)).select(*m.FLIGHT_KEY, "label", "features")
+    a = {tuple(r[:4]): (r.label, tuple(r.features.toArray())) for r in by_list.collect()}
+    b = {tuple(r[:4]): (r.label, tuple(r.features.toArray())) for r in by_formula.collect()}
+    assert a == b and len(a) > 0
