@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators.versions import current_flights
 from tarmac.sources.tables import read_ontime
 
-# Reference SQL prelude: the current flights of ``ontime``, one row per flight
-# key, the latest load winning. Reference queries start from this CTE.
+# Expected-result SQL (DuckDB) prelude: the current flights of ``ontime``, one
+# row per flight key, the latest load winning. Every such statement starts here.
 CURRENT_FLIGHTS_SQL = """current AS (
   SELECT * FROM ontime
   QUALIFY row_number() OVER (
@@ -17,7 +17,7 @@ CURRENT_FLIGHTS_SQL = """current AS (
 
 
 def with_current(body: str) -> str:
-    """A reference query over the ``current`` CTE."""
+    """An expected-result statement over the ``current`` CTE."""
     return f"WITH {CURRENT_FLIGHTS_SQL}\n{body}"
 
 

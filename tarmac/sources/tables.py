@@ -30,10 +30,10 @@ def read_ontime_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport dimension: one row per code; a fixed-size reference table."""
+    """Airport dimension: one row per code; a fixed-size lookup table."""
     return read_table(spark, data_dir, "airports")
 
 
 def read_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carrier dimension: one row per code; a fixed-size reference table."""
+    """Carrier dimension: one row per code; a fixed-size lookup table."""
     return read_table(spark, data_dir, "carriers")

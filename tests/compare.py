@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result.
+"""Compare a Spark result with the DuckDB result of its expected-result SQL.
 
 Column names and types must match; rows are compared as a multiset, with
 doubles rounded to six places and NaN treated as null.

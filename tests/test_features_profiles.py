@@ -1,4 +1,4 @@
-"""Feature, sampling, profiling and distribution jobs against their reference SQL."""
+"""Feature, sampling, profiling and distribution jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck_connection(data_dir), sql)
 

@@ -1,4 +1,4 @@
-"""Raw CSV ingest: reference SQL, a brute-force parser, and a file round trip."""
+"""Raw CSV ingest: expected-result SQL, a brute-force parser, and a file round trip."""
 
 from __future__ import annotations
 
@@ -17,12 +17,12 @@ from tests.conftest import duck_connection
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_ingest_matches_reference_sql(spark, request, folder):
+def test_ingest_matches_expected_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(ingest.ontime_csv_ingest(spark, data_dir), duck_connection(data_dir), ingest.ONTIME_CSV_INGEST_SQL)
 
 
-def test_month_load_matches_reference_sql(spark, sf_small):
+def test_month_load_matches_expected_sql(spark, sf_small):
     got = ingest.month_file_load(spark, sf_small)
     assert_same(got, duck_connection(sf_small), ingest.MONTH_FILE_LOAD_SQL)
     assert got.filter(F.col("YEAR") * 100 + F.col("MONTH") != 200001).count() == 0

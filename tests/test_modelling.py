@@ -1,4 +1,4 @@
-"""Model jobs: reference SQL where the result is exact, laws where it is not."""
+"""Model jobs: expected-result SQL where the result is exact, laws where it is not."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ from tests.conftest import duck_connection
     ids=["formula_features", "regression_metrics", "kfold_cross_validate"],
 )
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck_connection(data_dir), sql)
 
