@@ -85,3 +85,12 @@ def assign_split(df: DataFrame, seed: int = SPLIT_SEED, weights: dict[str, float
 def assign_folds(df: DataFrame, k: int = 5, seed: int = FOLD_SEED, name: str = "fold") -> DataFrame:
     """Label each row with a fold from 1 to k of equal weight."""
     return df.withColumn(name, fold_number(seed, k))
+
+
+def in_period(df: DataFrame, year: int | None = None, day: str | None = None) -> DataFrame:
+    """Rows of one year and/or one date; both filters reach the parquet scan."""
+    if year is not None:
+        df = df.filter(F.col("YEAR") == F.lit(int(year)))
+    if day is not None:
+        df = df.filter(F.col("FL_DATE") == F.lit(day).cast("date"))
+    return df

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.schema import FLIGHT_FIELDS, PARSED_COLUMNS
 from tarmac.session import cut_lineage
-from tarmac.sources.csv_files import write_flights_table
+from tarmac.sources.csv_files import read_csv_lines, write_flights_table
 from tarmac.sources.csv_lines import (
     FIELD_COUNT,
     HEADER_LINE,
@@ -21,6 +22,10 @@ from tarmac.sources.csv_lines import (
 )
 from tarmac.sources.tables import read_ontime_lines
 
+LINES_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
+)
+
 # The same rules in DuckDB SQL (RE2 matches in linear time, so plain quantifiers suffice).
 _FIELD_RE2 = '(?:"[^"]*(?:""[^"]*)*"|[^,"]*)'
 
@@ -108,3 +113,18 @@ MONTH_FILE_LOAD_SQL = _ingest_sql("WHERE starts_with(file_name, 'ontime_200001_'
 def month_file_load(spark: SparkSession, data_dir: str, month: str = "200001") -> DataFrame:
     """Typed flight rows of one month's raw CSV files (January 2000 by default)."""
     return ingest_lines(month_lines(read_ontime_lines(spark, data_dir), month)).flights
+
+
+def load_month_files(spark: SparkSession, folder: str, month: str) -> ParsedLines:
+    """Parse one month's raw CSV files from a folder of ``ontime_<YYYYMM>_*.csv`` files.
+
+    Only that month's files are listed and read (a glob on the file name), and
+    a month with no files gives empty results rather than an error.
+    """
+    pattern = f"{folder.rstrip('/')}/ontime_{month}_*.csv"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not matches:
+        return parse_csv_lines(spark.createDataFrame([], LINES_SCHEMA))
+    return parse_csv_lines(read_csv_lines(spark, pattern))

@@ -9,6 +9,7 @@ again.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +71,28 @@ def write_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def exploratory_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every exploratory summary as a parquet table; return an index of table, rows and path."""
+def exploratory_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Write every exploratory summary as a parquet table; return an index of table, rows and path.
+
+    The summaries are independent jobs over the written current table, so
+    ``parallelism`` of them run at once.
+    """
     out_dir = out_dir or artifact_path(spark, "exploratory-report")
     current = write_current_table(spark, data_dir, os.path.join(out_dir, "current_flights"))
-    written = []
     jobs = {name: (job, current) for name, job in CURRENT_FLIGHT_REPORTS.items()}
     jobs.update({name: (job, None) for name, job in RAW_REPORTS.items()})
-    for name, (job, flights) in jobs.items():
+
+    def run(name: str) -> tuple[str, int, str]:
+        job, flights = jobs[name]
         path = os.path.join(out_dir, name)
         table = job(spark, data_dir, flights=flights) if flights is not None else job(spark, data_dir)
         table.write.mode("errorifexists").parquet(path)
-        written.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = list(pool.map(run, list(jobs)))
     return spark.createDataFrame(written, "table string, rows bigint, path string")
 
 

@@ -156,3 +156,12 @@ def test_weekday_indicator_slots(spark, day, expected):
 
     row = spark.createDataFrame([(day,)], "DAY_OF_WEEK int").select(weekday_one_hot().alias("v")).first()
     assert row.v == expected
+
+
+def test_period_filter(spark):
+    rows = spark.createDataFrame(
+        [(2000, dt.date(2000, 1, 1)), (2000, dt.date(2000, 1, 2)), (2001, dt.date(2001, 1, 1))], "YEAR int, FL_DATE date"
+    )
+    assert sampling.in_period(rows, year=2000).count() == 2
+    assert sampling.in_period(rows, day="2000-01-02").count() == 1
+    assert sampling.in_period(rows, year=2001, day="2000-01-02").count() == 0

@@ -208,3 +208,16 @@ def test_csv_round_trip_keeps_zeros_and_nulls(spark, sf_tiny, scratch_dir):
     assert back.columns == FLIGHT_COLUMNS
     assert spark_rows(back) == spark_rows(flights)
     assert back.filter(F.col("CRS_DEP_TIME").startswith("0")).count() > 0
+
+
+def test_load_month_files_reads_only_that_month(spark, sf_small, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf_small, "ontime_lines.parquet"))
+    files = {}
+    for r in lines.filter(F.col("file_name").rlike("^ontime_2000(01|02)_")).orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, content in files.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as fh:
+            fh.write("\n".join(content) + "\n")
+    got = ingest.load_month_files(spark, scratch_dir, "200001")
+    assert spark_rows(got.flights) == spark_rows(ingest.month_file_load(spark, sf_small, "200001"))
+    assert ingest.load_month_files(spark, scratch_dir, "199912").flights.count() == 0
