@@ -42,6 +42,12 @@ def clock_hour(c: str | Column) -> Column:
     return (F.floor(value / 100) % 24).cast("int")
 
 
+def clock_minute(c: str | Column) -> Column:
+    """Minute of the day of a strict clock value; 2400 is minute 1440, the end of the day."""
+    value = strict_clock_value(c)
+    return (F.floor(value / 100) * 60 + value % 100).cast("int")
+
+
 def format_clock(c: str | Column) -> Column:
     """``HHMM`` (one to four digits) rewritten as ``HH:MM``; 945 gives ``09:45``."""
     value = strict_clock_value(c)

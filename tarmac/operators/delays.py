@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import clock_hour, clock_number, daypart
+from tarmac.functions.clock import clock_hour, clock_minute, clock_number, daypart
 
 
 def mean_by(flights: DataFrame, keys: list[str], value: str = "DEP_DELAY_NEW", name: str = "mean_dep_delay_new") -> DataFrame:
@@ -211,3 +211,49 @@ def delay_cause_shares(flights: DataFrame, late_from: float = 15.0) -> DataFrame
         "cause_minutes",
         *[F.try_divide(F.col(f"_{c}"), F.col("cause_minutes")).alias(name) for name, c in DELAY_CAUSES.items()],
     )
+
+
+def aircraft_day_legs(flights: DataFrame) -> DataFrame:
+    """Each aircraft's legs of a day in scheduled order, with the delay carried in from the leg before.
+
+    Legs are the flights that were not cancelled and name an aircraft (a
+    non-blank TAIL_NUM): an unknown tail identifies no aircraft to chain. They
+    are ordered by scheduled departure minute (unreadable clocks last), then
+    by flight number, origin and carrier, which makes the order total. Every
+    leg after the first gets the previous leg's destination and arrival
+    delay, the scheduled turn (minutes from that leg's scheduled arrival to
+    this scheduled departure, clocks read as minutes of the same day) and the
+    propagated delay: the part of the inbound delay the turn cannot absorb,
+    greatest(inbound delay - turn, 0).
+
+    The window is keyed by aircraft and date, so a window group holds one
+    aircraft's day, a handful of legs however large the table grows.
+    """
+    tail = F.trim(F.col("TAIL_NUM"))
+    legs = flights.filter((F.col("CANCELLED") == 0) & tail.isNotNull() & (tail != "")).withColumns(
+        {"_dep_minute": clock_minute("CRS_DEP_TIME"), "_arr_minute": clock_minute("CRS_ARR_TIME")}
+    )
+    day = Window.partitionBy("TAIL_NUM", "FL_DATE")
+    ordered = day.orderBy(
+        F.col("_dep_minute").asc_nulls_last(), F.col("FL_NUM"), F.col("ORIGIN"), F.col("UNIQUE_CARRIER")
+    )
+    chained = legs.select(
+        "TAIL_NUM",
+        "FL_DATE",
+        F.row_number().over(ordered).alias("leg"),
+        F.count(F.lit(1)).over(day).alias("legs"),
+        "UNIQUE_CARRIER",
+        "FL_NUM",
+        "ORIGIN",
+        "DEST",
+        "CRS_DEP_TIME",
+        "CRS_ARR_TIME",
+        "DEP_DELAY",
+        "ARR_DELAY",
+        F.lag("DEST").over(ordered).alias("prev_dest"),
+        F.lag("ARR_DELAY").over(ordered).alias("inbound_arr_delay"),
+        (F.col("_dep_minute") - F.lag("_arr_minute").over(ordered)).alias("scheduled_turn"),
+    )
+    propagated = F.greatest(F.col("inbound_arr_delay") - F.col("scheduled_turn"), F.lit(0.0))
+    both = F.col("inbound_arr_delay").isNotNull() & F.col("scheduled_turn").isNotNull()
+    return chained.withColumn("propagated_delay", F.when(both, propagated))

@@ -480,3 +480,34 @@ def route_delay_quantiles(spark: SparkSession, data_dir: str, flights: DataFrame
         percentile_disc("x", 0.5).alias("median"),
         percentile_disc("x", 0.75).alias("q3"),
     )
+
+
+def _minute_sql(column: str) -> str:
+    clock = f"TRY_CAST(trim({column}) AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), '[0-9]{{1,4}}') AND {clock} <= 2400 "
+        f"AND {clock} % 100 < 60 THEN CAST(({clock} // 100) * 60 + {clock} % 100 AS INTEGER) END"
+    )
+
+
+TAIL_NUMBER_DAILY_LEGS_SQL = with_current(
+    f""", legs AS (
+  SELECT *, {_minute_sql("CRS_DEP_TIME")} AS dep_minute, {_minute_sql("CRS_ARR_TIME")} AS arr_minute
+  FROM current WHERE CANCELLED = 0 AND TAIL_NUM IS NOT NULL AND trim(TAIL_NUM) <> ''),
+chained AS (
+  SELECT TAIL_NUM, FL_DATE,
+    CAST(row_number() OVER w AS INTEGER) AS leg, COUNT(*) OVER (PARTITION BY TAIL_NUM, FL_DATE) AS legs,
+    UNIQUE_CARRIER, FL_NUM, ORIGIN, DEST, CRS_DEP_TIME, CRS_ARR_TIME, DEP_DELAY, ARR_DELAY,
+    lag(DEST) OVER w AS prev_dest, lag(ARR_DELAY) OVER w AS inbound_arr_delay,
+    dep_minute - lag(arr_minute) OVER w AS scheduled_turn
+  FROM legs
+  WINDOW w AS (PARTITION BY TAIL_NUM, FL_DATE ORDER BY dep_minute NULLS LAST, FL_NUM, ORIGIN, UNIQUE_CARRIER))
+SELECT *, CASE WHEN inbound_arr_delay IS NOT NULL AND scheduled_turn IS NOT NULL
+  THEN greatest(inbound_arr_delay - scheduled_turn, 0.0) END AS propagated_delay
+FROM chained"""
+)
+
+
+def tail_number_daily_legs(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Per aircraft and date: the ordered legs and the arrival delay each passes on to the next departure."""
+    return delays.aircraft_day_legs(current_or_load(spark, data_dir, flights))

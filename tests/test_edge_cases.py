@@ -165,3 +165,31 @@ def test_period_filter(spark):
     assert sampling.in_period(rows, year=2000).count() == 2
     assert sampling.in_period(rows, day="2000-01-02").count() == 1
     assert sampling.in_period(rows, year=2001, day="2000-01-02").count() == 0
+
+
+def test_aircraft_legs_chain_within_a_day(spark):
+    # Made-up legs for the test: one aircraft flies A-B-C, a cancelled leg and
+    # a blank tail are left out, and an unreadable clock sorts last.
+    day = dt.date(2000, 1, 1)
+    rows = spark.createDataFrame(
+        [
+            ("N1", day, "XX", 2, "B", "C", "1100", "1230", 0.0, 5.0, 0.0),
+            ("N1", day, "XX", 1, "A", "B", "0800", "1030", 40.0, 45.0, 0.0),
+            ("N1", day, "XX", 3, "C", "D", "1400", "1500", 0.0, 0.0, 1.0),
+            ("N1", day, "XX", 4, "C", "E", "bad", "1800", 0.0, 1.0, 0.0),
+            (" ", day, "XX", 5, "A", "B", "0900", "1000", 0.0, 0.0, 0.0),
+            ("N2", day, "XX", 6, "A", "B", "0900", "1000", 0.0, None, 0.0),
+        ],
+        "TAIL_NUM string, FL_DATE date, UNIQUE_CARRIER string, FL_NUM bigint, ORIGIN string, DEST string, "
+        "CRS_DEP_TIME string, CRS_ARR_TIME string, DEP_DELAY double, ARR_DELAY double, CANCELLED double",
+    )
+    got = [
+        (r.TAIL_NUM, r.leg, r.legs, r.FL_NUM, r.prev_dest, r.inbound_arr_delay, r.scheduled_turn, r.propagated_delay)
+        for r in delays.aircraft_day_legs(rows).orderBy("TAIL_NUM", "leg").collect()
+    ]
+    assert got == [
+        ("N1", 1, 3, 1, None, None, None, None),
+        ("N1", 2, 3, 2, "B", 45.0, 30, 15.0),
+        ("N1", 3, 3, 4, "C", 5.0, None, None),
+        ("N2", 1, 1, 6, None, None, None, None),
+    ]

@@ -34,6 +34,7 @@ CASES = [
     (ex.cancellation_rates, ex.CANCELLATION_RATES_SQL),
     (ex.delay_cause_shares, ex.DELAY_CAUSE_SHARES_SQL),
     (ex.route_delay_quantiles, ex.ROUTE_DELAY_QUANTILES_SQL),
+    (ex.tail_number_daily_legs, ex.TAIL_NUMBER_DAILY_LEGS_SQL),
 ]
 
 
