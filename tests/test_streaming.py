@@ -12,6 +12,7 @@ from tarmac.plans.ingest import ontime_csv_ingest
 from tarmac.schema import ONTIME_COLUMNS, ONTIME_SCHEMA
 from tarmac.sources.incremental import read_loaded_flights, start_incremental_load
 from tarmac.streaming import current_versions as cv
+from tarmac.streaming import upsert
 from tests.compare import spark_rows
 
 
@@ -69,6 +70,43 @@ def test_stream_survives_restart(spark, sf_tiny, scratch_dir, crash_before):
     )
 
 
+def test_daily_grain_rewrites_only_touched_days(spark, odd_dir, scratch_dir):
+    # Two months of the odd table plus made-up corrections: a later delivery
+    # restating every flight of 2000-01-22 with a new arrival delay.
+    rows = spark.read.parquet(os.path.join(odd_dir, "ontime.parquet")).filter(
+        (F.col("YEAR") == 2000) & F.col("MONTH").isin(1, 2)
+    )
+    fixes = (
+        rows.filter(F.col("FL_DATE") == F.lit("2000-01-22").cast("date"))
+        .withColumn("ARR_DELAY", F.lit(99.0))
+        .withColumn("INGESTED_AT", F.lit("2030-01-01").cast("timestamp"))
+        .select(*ONTIME_COLUMNS)
+    )
+    landing = os.path.join(scratch_dir, "landing")
+    rows.select(*ONTIME_COLUMNS).repartitionByRange(3, "INGESTED_AT").write.parquet(os.path.join(landing, "a"))
+    table, daily, ck = (os.path.join(scratch_dir, n) for n in ("current", "daily", "ck"))
+    q = cv.start_current_flights_stream(
+        spark, os.path.join(landing, "*"), table, ck, daily, max_files_per_trigger=1, partition_columns=upsert.DAILY
+    )
+    q.awaitTermination()
+    fixes.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    q = cv.start_current_flights_stream(
+        spark, os.path.join(landing, "*"), table, ck, daily, max_files_per_trigger=1, partition_columns=upsert.DAILY
+    )
+    q.awaitTermination()
+
+    assert fixes.count() > 0
+    everything = rows.select(*ONTIME_COLUMNS).unionByName(fixes)
+    assert spark_rows(cv.read_current_table(spark, table)) == spark_rows(current_flights(everything).select(*ONTIME_COLUMNS))
+    assert os.path.isdir(os.path.join(table, "YEAR=2000", "MONTH=1", "DAY_OF_MONTH=22"))
+    fixed = cv.read_current_table(spark, table).filter(F.col("FL_DATE") == F.lit("2000-01-22").cast("date"))
+    assert {r.ARR_DELAY for r in fixed.collect()} == {99.0}
+    expected_daily = cv.daily_carrier_delay(current_flights(everything))
+    assert spark_rows(cv.read_daily_table(spark, daily)) == spark_rows(
+        expected_daily.select("FL_DATE", "UNIQUE_CARRIER", "flights", "cancelled", "mean_dep_delay", "mean_arr_delay")
+    )
+
+
 def test_merge_is_order_independent_and_idempotent(spark, odd_dir):
     rows = spark.read.parquet(os.path.join(odd_dir, "ontime.parquet"))
     early = rows.filter(F.col("INGESTED_AT") < F.lit("2003-01-01").cast("timestamp"))
