@@ -30,10 +30,12 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None)
 
     Rows are ranked by a seeded hash of their key and the ``n`` smallest are
     kept, ties broken by the key. A plain top-n would merge up to n rows from
-    every task in one task. Instead a histogram of the hash's top bits finds
-    the smallest bucket prefix holding at least n rows (a scalar subquery
-    over at most 2^20 buckets), so only about n rows, plus one bucket, reach
-    the final top-n. The result is the same exact sample.
+    every task in one task, which fails for a large n. Instead a histogram of
+    the hash's top bits (at most 2^20 buckets) finds the cutoff bucket: the
+    first whose running count reaches n. Rows of earlier buckets are all in
+    the sample; rows are ranked only within their own bucket (window groups
+    of about rows / 2^20 rows), and the cutoff bucket's first ranks fill the
+    remaining places. The result is the same exact sample.
     """
     key = key or FLIGHT_KEY
     rank = key_hash(seed, key)
@@ -42,17 +44,28 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None)
     )
     histogram = ranked.groupBy("_sample_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_sample_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cutoff = (
+    reached = F.col("_through") >= F.lit(n)
+    # One scalar subquery gives the cutoff bucket and the rows before it;
+    # without a bucket reaching n, the last bucket and everything is taken.
+    edge = (
         histogram.withColumn("_through", F.sum("_rows").over(running))
         .agg(
+            F.coalesce(F.min(F.when(reached, F.col("_sample_bucket"))), F.max("_sample_bucket")).alias("bucket"),
             F.coalesce(
-                F.min(F.when(F.col("_through") >= F.lit(n), F.col("_sample_bucket"))), F.max("_sample_bucket")
-            )
+                F.min(F.when(reached, F.col("_through") - F.col("_rows"))),
+                F.sum("_rows") - F.max_by("_rows", "_sample_bucket"),
+            ).alias("before"),
         )
+        .select(F.struct("bucket", "before").alias("edge"))
         .scalar()
     )
-    candidates = ranked.filter(F.col("_sample_bucket") <= cutoff)
-    return candidates.orderBy("_sample_rank", *key).limit(n).drop("_sample_rank", "_sample_bucket")
+    within = Window.partitionBy("_sample_bucket").orderBy("_sample_rank", *key)
+    candidates = ranked.filter(F.col("_sample_bucket") <= edge.getField("bucket"))
+    kept = candidates.withColumn("_sample_pos", F.row_number().over(within)).filter(
+        (F.col("_sample_bucket") < edge.getField("bucket"))
+        | (F.col("_sample_pos") <= F.lit(n) - edge.getField("before"))
+    )
+    return kept.drop("_sample_rank", "_sample_bucket", "_sample_pos")
 
 
 def key_slice(df: DataFrame, column: str, first: int, last: int) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.functions.keys import key_hash
 from tarmac.modeling.features import with_model_features
 from tarmac.operators import counts, delays, distributions, profiling, quantiles, sampling
 from tarmac.operators.versions import current_flights, delivery_quality
@@ -193,3 +194,16 @@ def test_aircraft_legs_chain_within_a_day(spark):
         ("N1", 3, 3, 4, "C", 5.0, None, None),
         ("N2", 1, 1, 6, None, None, None, None),
     ]
+
+
+def test_exact_sample_matches_brute_force(spark):
+    # Made-up rows for the test: 300 distinct keys and 40 identical copies of
+    # one key, so one hash bucket is hot and ties share a rank.
+    rows = spark.createDataFrame(
+        [(f"k{i}", float(i)) for i in range(300)] + [("hot", -1.0)] * 40, "k string, v double"
+    ).repartition(5)
+    brute = rows.withColumn("_r", key_hash(9, ["k"])).orderBy("_r", "k").drop("_r")
+    for n in [1, 10, 150, 320, 339, 340, 400]:
+        got = sorted(tuple(r) for r in sampling.exact_sample(rows, n, 9, key=["k"]).collect())
+        want = sorted(tuple(r) for r in brute.limit(n).collect())
+        assert got == want, n
