@@ -71,13 +71,15 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None)
 def key_slice(df: DataFrame, column: str, first: int, last: int) -> DataFrame:
     """Rows whose ``column`` is among the ``first``-th to ``last``-th distinct non-null values.
 
-    Values sort ascending: numbers by value, text by code point. Only the
-    ``last`` smallest values are ever kept, and they are joined back as a
-    broadcast of at most ``last - first + 1`` rows.
+    Values sort ascending: numbers by value, text by code point. The sorted
+    distinct values from ``first`` to ``last`` are exactly the values between
+    the ``first``-th and the ``last``-th, so the slice is a range filter on
+    the column with those two bounds (one scalar subquery), evaluated in
+    every task: no join and no broadcast, however wide the slice.
     """
     if first < 1 or last < first:
         return df.limit(0).withColumn("slice_value", F.lit(None).cast("string"))
-    values = (
+    chosen = (
         df.select(F.col(column).alias("_slice_key"))
         .filter(F.col("_slice_key").isNotNull())
         .distinct()
@@ -85,7 +87,8 @@ def key_slice(df: DataFrame, column: str, first: int, last: int) -> DataFrame:
         .offset(first - 1)
         .limit(last - first + 1)
     )
-    kept = df.join(F.broadcast(values), F.col(column) == F.col("_slice_key"), "left_semi")
+    bounds = chosen.agg(F.struct(F.min("_slice_key").alias("lo"), F.max("_slice_key").alias("hi"))).scalar()
+    kept = df.filter((F.col(column) >= bounds.getField("lo")) & (F.col(column) <= bounds.getField("hi")))
     return kept.withColumn("slice_value", F.col(column).cast("string"))
 
 

@@ -207,3 +207,16 @@ def test_exact_sample_matches_brute_force(spark):
         got = sorted(tuple(r) for r in sampling.exact_sample(rows, n, 9, key=["k"]).collect())
         want = sorted(tuple(r) for r in brute.limit(n).collect())
         assert got == want, n
+
+
+def test_key_slice_matches_semi_join(spark):
+    # Made-up values for the test: NaN, both zeros, nulls and repeats.
+    values = [1.5, float("nan"), -0.0, 0.0, None, 3.0, 3.0, -2.0, None, float("nan"), 7.25]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, K double").repartition(3)
+    distinct = rows.select("K").filter(F.col("K").isNotNull()).distinct().orderBy("K")
+    for first in range(1, 8):
+        for last in range(first, 9):
+            chosen = distinct.offset(first - 1).limit(last - first + 1)
+            want = sorted(r.id for r in rows.join(chosen, "K", "left_semi").collect())
+            got = sorted(r.id for r in sampling.key_slice(rows, "K", first, last).collect())
+            assert got == want, (first, last)
