@@ -25,17 +25,26 @@ SAMPLE_SEED = 2024
 SAMPLE_BUCKET_BITS = 20
 
 
-def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None) -> DataFrame:
+# Largest sample finished by one ordered top-n over the candidates; larger
+# samples rank rows only within hash buckets.
+SAMPLE_TOP_N_MAX = 1_000_000
+
+
+def exact_sample(
+    df: DataFrame, n: int, seed: int, key: list[str] | None = None, top_n_max: int = SAMPLE_TOP_N_MAX
+) -> DataFrame:
     """Exactly min(n, rows) rows, uniform without replacement.
 
     Rows are ranked by a seeded hash of their key and the ``n`` smallest are
-    kept, ties broken by the key. A plain top-n would merge up to n rows from
-    every task in one task, which fails for a large n. Instead a histogram of
-    the hash's top bits (at most 2^20 buckets) finds the cutoff bucket: the
-    first whose running count reaches n. Rows of earlier buckets are all in
-    the sample; rows are ranked only within their own bucket (window groups
-    of about rows / 2^20 rows), and the cutoff bucket's first ranks fill the
-    remaining places. The result is the same exact sample.
+    kept, ties broken by the key. A histogram of the hash's top bits (at most
+    2^20 buckets) finds the cutoff bucket: the first whose running count
+    reaches n; only rows up to it are candidates, about n plus one bucket.
+    Up to ``top_n_max`` rows, one ordered top-n over the candidates finishes
+    the sample. Beyond it, a top-n would gather n rows in one task, so rows of
+    buckets before the cutoff are kept outright and rows are ranked only
+    within their own bucket (window groups of about rows / 2^20 rows); the
+    cutoff bucket's first ranks fill the remaining places. Both give the same
+    exact sample.
     """
     key = key or FLIGHT_KEY
     rank = key_hash(seed, key)
@@ -44,21 +53,18 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None)
     )
     histogram = ranked.groupBy("_sample_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_sample_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = histogram.withColumn("_through", F.sum("_rows").over(running))
     reached = F.col("_through") >= F.lit(n)
-    # One scalar subquery gives the cutoff bucket and the rows before it;
-    # without a bucket reaching n, the last bucket and everything is taken.
-    edge = (
-        histogram.withColumn("_through", F.sum("_rows").over(running))
-        .agg(
-            F.coalesce(F.min(F.when(reached, F.col("_sample_bucket"))), F.max("_sample_bucket")).alias("bucket"),
-            F.coalesce(
-                F.min(F.when(reached, F.col("_through") - F.col("_rows"))),
-                F.sum("_rows") - F.max_by("_rows", "_sample_bucket"),
-            ).alias("before"),
-        )
-        .select(F.struct("bucket", "before").alias("edge"))
-        .scalar()
+    # Without a bucket reaching n, the last bucket is the cutoff and every row is taken.
+    cutoff = F.coalesce(F.min(F.when(reached, F.col("_sample_bucket"))), F.max("_sample_bucket"))
+    if n <= top_n_max:
+        candidates = ranked.filter(F.col("_sample_bucket") <= through.agg(cutoff).scalar())
+        return candidates.orderBy("_sample_rank", *key).limit(n).drop("_sample_rank", "_sample_bucket")
+    before = F.coalesce(
+        F.min(F.when(reached, F.col("_through") - F.col("_rows"))),
+        F.sum("_rows") - F.max_by("_rows", "_sample_bucket"),
     )
+    edge = through.agg(F.struct(cutoff.alias("bucket"), before.alias("before"))).scalar()
     within = Window.partitionBy("_sample_bucket").orderBy("_sample_rank", *key)
     candidates = ranked.filter(F.col("_sample_bucket") <= edge.getField("bucket"))
     kept = candidates.withColumn("_sample_pos", F.row_number().over(within)).filter(

@@ -204,9 +204,10 @@ def test_exact_sample_matches_brute_force(spark):
     ).repartition(5)
     brute = rows.withColumn("_r", key_hash(9, ["k"])).orderBy("_r", "k").drop("_r")
     for n in [1, 10, 150, 320, 339, 340, 400]:
-        got = sorted(tuple(r) for r in sampling.exact_sample(rows, n, 9, key=["k"]).collect())
         want = sorted(tuple(r) for r in brute.limit(n).collect())
-        assert got == want, n
+        for top_n_max in [0, 1000]:
+            got = sorted(tuple(r) for r in sampling.exact_sample(rows, n, 9, key=["k"], top_n_max=top_n_max).collect())
+            assert got == want, (n, top_n_max)
 
 
 def test_key_slice_matches_semi_join(spark):
