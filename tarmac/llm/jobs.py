@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import license_scan, line_rules, near_duplicates, piece_codec, private_data, quality_model, source_mix, url_rules, vector_search
+from tarmac.llm import license_scan, line_rules, near_duplicates, piece_codec, private_data, quality_model, repeated_passages, source_mix, url_rules, vector_search
 from tarmac.llm.tables import read_table, stored
 
 
@@ -84,3 +84,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every twentieth embedding."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    return repeated_passages.without_repeats(read_table(spark, data_dir, "documents"), with_bytes=False)
