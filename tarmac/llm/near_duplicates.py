@@ -7,7 +7,7 @@ minima; documents that agree in a whole band share a bucket. Two sets at the
 threshold miss each other in every band with a chance below 1e-7.
 
 Buckets can be very large, so pairs are not listed. First every document is
-paired with the least one of its bucket, and confirmed pairs are joined to
+paired with one centre of its bucket, and confirmed pairs are joined to
 components. Most buckets then lie in one component and are done; in the others,
 only documents outside the bucket's largest component are compared with the
 rest. No link between buckets' documents is lost that way.
@@ -151,11 +151,14 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     firsts = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     members = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(buckets, "bucket").select("bucket", "doc_id", "least"), "buckets")
+    # A bucket's centre is drawn by hash, so that each band of a large group tries another one.
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id"))["doc_id"].alias("centre")
+    buckets = members.groupBy("bucket").agg(drawn, F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(buckets, "bucket").select("bucket", "doc_id", "centre"), "buckets")
     bits = firsts.select("doc_id", "bits")
 
-    stars = members.filter("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
+    ends = (F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    stars = members.filter("doc_id <> centre").select(*ends).distinct()
     near = stars.join(bits.alias("l"), F.col("a") == F.col("l.doc_id")).join(bits.alias("r"), F.col("b") == F.col("r.doc_id"))
     links = _confirmed(stored(near.filter(_alike("l", "r")).select("a", "b"), "star-pairs"), docs, words)
     links = stored(links, "star-links")
