@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # defines them: 0, then minute 59 of every hour, then 2400 for midnight.
 HOUR_BUCKET_SPLITS = [0.0] + [float(h * 100 + 59) for h in range(24)] + [2400.0]
 
+NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
 DAYPART_MORNING = "morning"
 DAYPART_AFTERNOON = "afternoon"
 DAYPART_NIGHT = "night"
@@ -25,14 +27,16 @@ def _col(c: str | Column) -> Column:
 
 def clock_number(c: str | Column) -> Column:
     """Clock text as a number after trimming blanks; empty or non-numeric text is null."""
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    # The cast alone also takes "945f" and "NaN".
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def strict_clock_value(c: str | Column) -> Column:
     """Clock text of one to four digits with minutes below 60 and value at most 2400, else null."""
     text = F.trim(_col(c))
     value = text.try_cast("int")
-    valid = text.rlike("^[0-9]{1,4}$") & (value <= 2400) & (value % 100 < 60)
+    valid = text.rlike(r"^[0-9]{1,4}\z") & (value <= 2400) & (value % 100 < 60)
     return F.when(valid, value)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import clock_hour, clock_minute, clock_number, daypart
+from tarmac.schema import FLIGHT_KEY
 
 
 def mean_by(flights: DataFrame, keys: list[str], value: str = "DEP_DELAY_NEW", name: str = "mean_dep_delay_new") -> DataFrame:
@@ -126,6 +127,49 @@ def hourly_arrival_delay(flights: DataFrame, day: str) -> DataFrame:
     )
 
 
+def carrier_hourly_delay(flights: DataFrame) -> DataFrame:
+    """For every date and carrier, flights and mean arrival delay per scheduled arrival hour."""
+    timed = with_arrival_hour(flights).filter(F.col("hour").isNotNull())
+    return timed.groupBy("FL_DATE", "UNIQUE_CARRIER", "hour").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("ARR_DELAY").alias("mean_arr_delay")
+    )
+
+
+def restatement_impact(deliveries: DataFrame) -> DataFrame:
+    """Per carrier and month, how arrival delays differ between each flight's first and latest load."""
+    first, latest = (by("ARR_DELAY", "INGESTED_AT") for by in (F.min_by, F.max_by))
+    versions = deliveries.groupBy(*FLIGHT_KEY).agg(first.alias("first"), latest.alias("latest"))
+    restated = ~F.col("first").eqNullSafe(F.col("latest"))
+    return versions.groupBy("UNIQUE_CARRIER", F.year("FL_DATE").alias("YEAR"), F.month("FL_DATE").alias("MONTH")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(restated).alias("restated"),
+        F.count_if(restated & F.col("first").isNull()).alias("filled"),
+        F.avg("first").alias("first_mean_arr_delay"),
+        F.avg("latest").alias("current_mean_arr_delay"),
+    )
+
+
+def propagated_delay_by_origin(legs: DataFrame, turns: DataFrame) -> DataFrame:
+    """Per origin and date, flights that follow an inbound leg of their aircraft, and the delay passed on.
+
+    The part of an inbound delay that the time on the ground beyond the
+    airport's minimum turn can't absorb is passed on. ``legs`` holds current
+    versions; a window group is one aircraft's day.
+    """
+    flown = legs.filter((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0) & F.col("TAIL_NUM").isNotNull())
+    day = Window.partitionBy("TAIL_NUM", "FL_DATE").orderBy("SCHED_DEP", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN")
+    inbound = F.lag(F.struct("DEST", "SCHED_ARR", "ARR_DELAY")).over(day)
+    followed = flown.select("ORIGIN", "FL_DATE", "SCHED_DEP", inbound.alias("inbound")).filter("inbound.DEST = ORIGIN")
+    followed = followed.join(turns.select(F.col("airport_code").alias("ORIGIN"), "min_turn"), "ORIGIN", "left")
+    ground = (F.unix_micros("SCHED_DEP") - F.unix_micros("inbound.SCHED_ARR")) / 60_000_000
+    slack = F.greatest(ground - F.coalesce("min_turn", F.lit(0.0)), F.lit(0.0))
+    late = F.col("inbound.ARR_DELAY")
+    passed_on = F.when(late.isNotNull(), F.greatest(late - slack, F.lit(0.0)))
+    return followed.groupBy("ORIGIN", "FL_DATE").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum(passed_on).alias("total_delay"), F.avg(passed_on).alias("mean_delay")
+    )
+
+
 def next_hour_delay(flights: DataFrame) -> DataFrame:
     """Per date and arrival hour, the mean arrival delay and that of the next hour present that day."""
     hourly = (

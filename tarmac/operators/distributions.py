@@ -103,10 +103,13 @@ def bin_edge(value: Column, width: float) -> Column:
     return (F.floor(value.cast("double") / F.lit(float(width))) * F.lit(float(width))).cast("double")
 
 
-def joint_histogram(df: DataFrame, x: str, x_width: float, y: str, y_width: float) -> DataFrame:
-    """Counts of rows in rectangular bins of two measures, both non-null."""
-    kept = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return kept.groupBy(bin_edge(F.col(x), x_width).alias("x_lo"), bin_edge(F.col(y), y_width).alias("y_lo")).agg(
+def joint_histogram(
+    df: DataFrame, x: str, x_width: float, y: str, y_width: float, group: str | None = None
+) -> DataFrame:
+    """Counts of rows in rectangular bins of two measures, both non-null, within each non-null ``group`` if given."""
+    kept = df.dropna(subset=[x, y] + ([group] if group else []))
+    groups = [F.col(group).cast("string").alias("grp")] if group else []
+    return kept.groupBy(*groups, bin_edge(F.col(x), x_width).alias("x_lo"), bin_edge(F.col(y), y_width).alias("y_lo")).agg(
         F.count(F.lit(1)).alias("flights")
     )
 

@@ -25,26 +25,17 @@ SAMPLE_SEED = 2024
 SAMPLE_BUCKET_BITS = 20
 
 
-# Largest sample finished by one ordered top-n over the candidates; larger
-# samples rank rows only within hash buckets.
-SAMPLE_TOP_N_MAX = 1_000_000
-
-
-def exact_sample(
-    df: DataFrame, n: int, seed: int, key: list[str] | None = None, top_n_max: int = SAMPLE_TOP_N_MAX
-) -> DataFrame:
+def exact_sample(df: DataFrame, n: int, seed: int, key: list[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows, uniform without replacement.
 
     Rows are ranked by a seeded hash of their key and the ``n`` smallest are
     kept, ties broken by the key. A histogram of the hash's top bits (at most
     2^20 buckets) finds the cutoff bucket: the first whose running count
     reaches n; only rows up to it are candidates, about n plus one bucket.
-    Up to ``top_n_max`` rows, one ordered top-n over the candidates finishes
-    the sample. Beyond it, a top-n would gather n rows in one task, so rows of
-    buckets before the cutoff are kept outright and rows are ranked only
-    within their own bucket (window groups of about rows / 2^20 rows); the
-    cutoff bucket's first ranks fill the remaining places. Both give the same
-    exact sample.
+    Rows of buckets before the cutoff are kept outright, and rows are ranked
+    only within their own bucket (window groups of about rows / 2^20 rows); the
+    cutoff bucket's first ranks fill the remaining places, so a large sample
+    never meets in one task.
     """
     key = key or FLIGHT_KEY
     rank = key_hash(seed, key)
@@ -57,9 +48,6 @@ def exact_sample(
     reached = F.col("_through") >= F.lit(n)
     # Without a bucket reaching n, the last bucket is the cutoff and every row is taken.
     cutoff = F.coalesce(F.min(F.when(reached, F.col("_sample_bucket"))), F.max("_sample_bucket"))
-    if n <= top_n_max:
-        candidates = ranked.filter(F.col("_sample_bucket") <= through.agg(cutoff).scalar())
-        return candidates.orderBy("_sample_rank", *key).limit(n).drop("_sample_rank", "_sample_bucket")
     before = F.coalesce(
         F.min(F.when(reached, F.col("_through") - F.col("_rows"))),
         F.sum("_rows") - F.max_by("_rows", "_sample_bucket"),

@@ -56,14 +56,14 @@ def delivery_quality(rows: DataFrame, late_after_days: int = 45) -> DataFrame:
     loads = rows.groupBy(*FLIGHT_KEY, LOADED_AT, "SOURCE_FILE").agg(F.count(F.lit(1)).alias("_copies"))
     loaded = F.col(LOADED_AT)
     month_end = F.add_months(F.trunc("FL_DATE", "month"), 1)
-    late_limit_seconds = (F.unix_date(month_end) + F.lit(late_after_days)).cast("long") * F.lit(86400)
+    late_limit = (F.unix_date(month_end) + F.lit(late_after_days)).cast("long") * F.lit(86_400_000_000)
     copies = F.col("_copies")
     marked = loads.select(
         "SOURCE_FILE",
         loaded,
         copies,
         F.when(loaded < F.max(loaded).over(Window.partitionBy(*FLIGHT_KEY)), copies).otherwise(0).alias("_superseded"),
-        F.when(F.unix_seconds(loaded) > late_limit_seconds, copies).otherwise(0).alias("_late"),
+        F.when(F.unix_micros(loaded) > late_limit, copies).otherwise(0).alias("_late"),
     )
     return marked.groupBy("SOURCE_FILE").agg(
         F.sum(copies).alias("rows"),

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import clock_number
 from tarmac.operators import counts, delays
 from tarmac.operators.quantiles import percentile_disc
-from tarmac.operators.versions import delivery_quality
+from tarmac.operators.versions import current_flights, delivery_quality
 from tarmac.plans.common import current_or_load, with_current
 from tarmac.schema import COUNT_DIMENSIONS, MEASURE_COLUMNS
-from tarmac.sources.tables import read_airports, read_carriers, read_ontime
+from tarmac.sources.tables import read_airports, read_carriers, read_ontime, read_table
 
 # Shared SQL fragments: a clock read as a number, and the part of day.
 _CRS_DEP_NUMBER_SQL = "TRY_CAST(trim(CRS_DEP_TIME) AS DOUBLE)"
@@ -362,6 +362,53 @@ def hourly_arrival_delay(spark: SparkSession, data_dir: str, day: str = "2000-01
     return delays.hourly_arrival_delay(current_or_load(spark, data_dir, flights), day)
 
 
+CARRIER_HOURLY_DELAY_SQL = with_current(
+    f"""SELECT FL_DATE, UNIQUE_CARRIER, {_ARR_HOUR_SQL} AS hour, COUNT(*) AS flights, AVG(ARR_DELAY) AS mean_arr_delay
+FROM current WHERE {_ARR_HOUR_SQL} IS NOT NULL GROUP BY 1, 2, 3"""
+)
+
+
+def carrier_hourly_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """For every day and carrier, mean arrival delay per scheduled arrival hour."""
+    return delays.carrier_hourly_delay(current_or_load(spark, data_dir, flights))
+
+
+RESTATEMENT_IMPACT_SQL = """WITH v AS (
+  SELECT FL_DATE, UNIQUE_CARRIER,
+    first_value(ARR_DELAY) OVER w AS a, last_value(ARR_DELAY) OVER w AS b, row_number() OVER w AS n
+  FROM ontime WINDOW w AS (PARTITION BY FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN ORDER BY INGESTED_AT
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT UNIQUE_CARRIER, CAST(year(FL_DATE) AS INTEGER) AS YEAR, CAST(month(FL_DATE) AS INTEGER) AS MONTH,
+  COUNT(*) AS flights, COUNT(*) FILTER (a IS DISTINCT FROM b) AS restated,
+  COUNT(*) FILTER (a IS NULL AND b IS NOT NULL) AS filled, AVG(a) AS first_mean_arr_delay, AVG(b) AS current_mean_arr_delay
+FROM v WHERE n = 1 GROUP BY ALL"""
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and month, how far later deliveries changed the arrival delays first reported."""
+    return delays.restatement_impact(read_ontime(spark, data_dir))
+
+
+ORIGIN_DAILY_PROPAGATED_DELAY_SQL = """WITH legs AS (
+  SELECT * FROM aircraft_legs QUALIFY row_number() OVER (
+    PARTITION BY FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN ORDER BY INGESTED_AT DESC) = 1),
+chained AS (
+  SELECT ORIGIN, FL_DATE, SCHED_DEP, lag(DEST) OVER w AS came_to, lag(SCHED_ARR) OVER w AS arr, lag(ARR_DELAY) OVER w AS late
+  FROM legs WHERE CANCELLED = 0 AND DIVERTED = 0 AND TAIL_NUM IS NOT NULL
+  WINDOW w AS (PARTITION BY TAIL_NUM, FL_DATE ORDER BY SCHED_DEP, UNIQUE_CARRIER, FL_NUM, ORIGIN)),
+delays AS (
+  SELECT ORIGIN, FL_DATE, CASE WHEN late IS NOT NULL THEN
+    greatest(late - greatest(epoch(SCHED_DEP - arr) / 60.0 - coalesce(min_turn, 0), 0), 0) END AS d
+  FROM chained LEFT JOIN airport_turns ON airport_code = ORIGIN WHERE came_to = ORIGIN)
+SELECT ORIGIN, FL_DATE, COUNT(*) AS flights, SUM(d) AS total_delay, AVG(d) AS mean_delay FROM delays GROUP BY ALL"""
+
+
+def origin_daily_propagated_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and date, flights after an inbound leg of the same aircraft, and the delay it passed on."""
+    legs = current_flights(read_table(spark, data_dir, "aircraft_legs"))
+    return delays.propagated_delay_by_origin(legs, read_table(spark, data_dir, "airport_turns"))
+
+
 NEXT_HOUR_DELAY_SQL = with_current(
     f""", h AS (
   SELECT FL_DATE, {_ARR_HOUR_SQL} AS hour, AVG(ARR_DELAY) AS mean_arr_delay

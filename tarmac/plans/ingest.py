@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.schema import FLIGHT_FIELDS, PARSED_COLUMNS
-from tarmac.session import cut_lineage
+from tarmac.schema import FLIGHT_FIELDS, PARSED_COLUMNS, PARSED_FIELDS
+from tarmac.session import artifact_path, cut_lineage
 from tarmac.sources.csv_files import read_csv_lines, write_flights_table
 from tarmac.sources.csv_lines import (
     FIELD_COUNT,
@@ -81,25 +81,36 @@ def ingest_lines(lines: DataFrame) -> ParsedLines:
     return parse_csv_lines(lines)
 
 
-def run_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> IngestRun:
+def run_ingest(lines: DataFrame, table_path: str, quarantine_path: str, reload: bool = False) -> IngestRun:
     """Parse, write flights partitioned by YEAR and MONTH, write the quarantine, and report per file.
 
+    Rows are added to both tables; with ``reload`` they replace all that the tables held.
+
     Flights and quarantine come from one parse of the input, materialised
     once (checkpointed when a shared checkpoint folder is configured), so
     neither write re-parses and lineage stays short.
     """
     classified = cut_lineage(classify_lines(lines))
     parsed = cut_lineage(parse_data_lines(classified.filter(F.col("kind") == "data")))
-    write_flights_table(parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS), table_path, mode="overwrite")
+    write_flights_table(parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS), table_path, reload)
     parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-        "overwrite"
+        "overwrite" if reload else "append"
     ).parquet(quarantine_path)
     return IngestRun(table_path, quarantine_path, line_report(classified, parsed))
 
 
+def ingest_to_tables(lines: DataFrame, folder: str) -> DataFrame:
+    """Load lines into ``flights``, ``quarantine`` and ``report`` tables of a folder; returns the flights written."""
+    flights = f"{folder}/flights"
+    run = run_ingest(lines, flights, f"{folder}/quarantine", reload=True)
+    run.report.write.mode("overwrite").parquet(f"{folder}/report")
+    schema = T.StructType([T.StructField(name, kind) for name, kind in PARSED_FIELDS])
+    return lines.sparkSession.read.schema(schema).parquet(flights).select(*PARSED_COLUMNS)
+
+
 def ontime_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flight rows of every valid data line in the folder's raw CSV lines."""
-    return ingest_lines(read_ontime_lines(spark, data_dir)).flights
+    """Load the folder's raw CSV lines into the flights table, with quarantine and report, and return its rows."""
+    return ingest_to_tables(read_ontime_lines(spark, data_dir), artifact_path(spark, "ontime-ingest"))
 
 
 def month_lines(lines: DataFrame, month: str) -> DataFrame:
@@ -111,8 +122,8 @@ MONTH_FILE_LOAD_SQL = _ingest_sql("WHERE starts_with(file_name, 'ontime_200001_'
 
 
 def month_file_load(spark: SparkSession, data_dir: str, month: str = "200001") -> DataFrame:
-    """Typed flight rows of one month's raw CSV files (January 2000 by default)."""
-    return ingest_lines(month_lines(read_ontime_lines(spark, data_dir), month)).flights
+    """Load one month's raw CSV files (January 2000 by default) as ``ontime_csv_ingest`` loads all."""
+    return ingest_to_tables(month_lines(read_ontime_lines(spark, data_dir), month), artifact_path(spark, "month-ingest"))
 
 
 def load_month_files(spark: SparkSession, folder: str, month: str) -> ParsedLines:

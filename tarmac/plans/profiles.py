@@ -114,8 +114,15 @@ def density(
     spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float | None = -10.0, hi: float | None = 120.0,
     flights: DataFrame | None = None,
 ) -> DataFrame:
-    """Kernel density of one measure on a 512-point grid, within optional limits."""
-    return distributions.kernel_density(current_or_load(spark, data_dir, flights), column, lo=lo, hi=hi)
+    """Kernel density of one measure or scheduled clock on a 512-point grid, within optional limits."""
+    flights = with_clock_numbers(current_or_load(spark, data_dir, flights), column)
+    return distributions.kernel_density(flights, column, lo=lo, hi=hi)
+
+
+def with_clock_numbers(flights: DataFrame, column: str) -> DataFrame:
+    """The flights with a clock column read as numbers; other columns stay as they are."""
+    is_text = dict(flights.dtypes)[column] == "string"
+    return flights.withColumn(column, clock.clock_number(column)) if is_text else flights
 
 
 _DAYPART_SQL = (
@@ -128,12 +135,13 @@ DENSITY_BY_GROUP_SQL = _density_sql("CAST(DEP_DELAY AS DOUBLE)", _DAYPART_SQL, 1
 
 def density_by_group(
     spark: SparkSession, data_dir: str, column: str = "DEP_DELAY", lo: float = 1.0, hi: float = 60.0,
-    flights: DataFrame | None = None,
+    flights: DataFrame | None = None, group: str | None = None,
 ) -> DataFrame:
-    """One kernel density per part of the day (by default), each with its own bandwidth and grid."""
+    """One kernel density per value of ``group``, or per part of the day, each with its own bandwidth and grid."""
     flights = current_or_load(spark, data_dir, flights)
-    group = clock.daypart(clock.clock_number("CRS_DEP_TIME"))
-    return distributions.kernel_density(flights, column, group=group, lo=lo, hi=hi)
+    groups = F.col(group).cast("string") if group else clock.daypart(clock.clock_number("CRS_DEP_TIME"))
+    flights = flights.withColumn("_group", groups)
+    return distributions.kernel_density(with_clock_numbers(flights, column), column, group=F.col("_group"), lo=lo, hi=hi)
 
 
 JOINT_HISTOGRAM_SQL = with_current(
@@ -151,6 +159,22 @@ def joint_histogram(
     return distributions.joint_histogram(current_or_load(spark, data_dir, flights), x, x_width, y, y_width)
 
 
+JOINT_HISTOGRAM_BY_GROUP_SQL = with_current(
+    """SELECT CAST(DISTANCE_GROUP AS VARCHAR) AS grp, CAST(floor(DISTANCE / 100) * 100 AS DOUBLE) AS x_lo,
+  CAST(floor(ARR_DELAY / 10) * 10 AS DOUBLE) AS y_lo, COUNT(*) AS flights
+FROM current WHERE DISTANCE_GROUP IS NOT NULL AND DISTANCE IS NOT NULL AND ARR_DELAY IS NOT NULL GROUP BY 1, 2, 3"""
+)
+
+
+def joint_histogram_by_group(
+    spark: SparkSession, data_dir: str, group: str = "DISTANCE_GROUP", x: str = "DISTANCE", x_width: float = 100.0,
+    y: str = "ARR_DELAY", y_width: float = 10.0, flights: DataFrame | None = None,
+) -> DataFrame:
+    """Joint counts of two measures in rectangular bins within each group."""
+    flights = current_or_load(spark, data_dir, flights)
+    return distributions.joint_histogram(flights, x, x_width, y, y_width, group=group)
+
+
 HISTOGRAM_BY_GROUP_SQL = with_current(
     """, b AS (
   SELECT CAST(ORIGIN AS VARCHAR) AS grp, CAST(floor(DEP_DELAY_NEW / 15) * 15 AS DOUBLE) AS bin_lo, COUNT(*) AS flights

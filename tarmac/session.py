@@ -20,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+# File streams forget files older than this behind the newest one; late deliveries must never be.
+MAX_FILE_AGE = "36500d"
+
+
 def build_session(app_name: str = "tarmac", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Return a session with the package defaults; on a cluster leave ``master`` unset."""
     builder = SparkSession.builder.appName(app_name)

@@ -23,17 +23,18 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     the line text for the parser to remove.
     """
     raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row_id"),
         F.col("value").alias("line"),
     )
-    blocks = raw.groupBy("file_name", "_block").agg(
+    blocks = raw.groupBy("_path", "_block").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(offsets, on=["file_name", "_block"], how="inner")
+    numbered = raw.join(offsets, on=["_path", "_block"], how="inner")
     line_no = F.col("_row_id") - F.col("_first_id") + F.col("_offset") + 1
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
@@ -57,15 +58,16 @@ def read_flight_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def write_flights_table(flights: DataFrame, path: str, mode: str = "append") -> None:
-    """Write typed flight rows as parquet partitioned by YEAR and MONTH.
+def write_flights_table(flights: DataFrame, path: str, reload: bool = False) -> None:
+    """Add typed flight rows to a parquet table partitioned by YEAR and MONTH, or replace the whole table.
 
     Rows are rebalanced by partition first, so each month is written as few
     files, while adaptive execution still splits a month too large for one task.
     """
     (
         flights.hint("rebalance", "YEAR", "MONTH")
-        .write.mode(mode)
+        .write.mode("overwrite" if reload else "append")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("YEAR", "MONTH")
         .parquet(path)
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.schema import PARSED_COLUMNS
+from tarmac.session import MAX_FILE_AGE
 from tarmac.sources.csv_lines import parse_csv_lines
 
 
@@ -41,7 +42,7 @@ class IncrementalLoad:
 
 def stream_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of ``file_name``, ``line_no`` and ``line`` for every newly landed file."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(landing_dir, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))

@@ -13,7 +13,7 @@ import pytest
 
 from tarmac.session import build_session
 
-TABLES = ["ontime", "ontime_lines", "airports", "carriers"]
+TABLES = ["ontime", "ontime_lines", "airports", "carriers", "aircraft_legs", "airport_turns"]
 
 
 def data_root() -> str:

@@ -28,6 +28,9 @@ CASES = [
     (ex.yearly_delay_trend, ex.YEARLY_DELAY_TREND_SQL),
     (ex.monthly_delay_trend, ex.MONTHLY_DELAY_TREND_SQL),
     (ex.hourly_arrival_delay, ex.HOURLY_ARRIVAL_DELAY_SQL),
+    (ex.carrier_hourly_delay, ex.CARRIER_HOURLY_DELAY_SQL),
+    (ex.restatement_impact, ex.RESTATEMENT_IMPACT_SQL),
+    (ex.origin_daily_propagated_delay, ex.ORIGIN_DAILY_PROPAGATED_DELAY_SQL),
     (ex.next_hour_delay, ex.NEXT_HOUR_DELAY_SQL),
     (ex.carrier_monthly_ontime_rate, ex.CARRIER_MONTHLY_ONTIME_RATE_SQL),
     (ex.delivery_quality_report, ex.DELIVERY_QUALITY_REPORT_SQL),

@@ -35,6 +35,7 @@ CASES = [
     (pr.density, pr.DENSITY_SQL),
     (pr.density_by_group, pr.DENSITY_BY_GROUP_SQL),
     (pr.joint_histogram, pr.JOINT_HISTOGRAM_SQL),
+    (pr.joint_histogram_by_group, pr.JOINT_HISTOGRAM_BY_GROUP_SQL),
     (pr.histogram_by_group, pr.HISTOGRAM_BY_GROUP_SQL),
     (pr.smoothed_delay_by_hour, pr.SMOOTHED_DELAY_BY_HOUR_SQL),
 ]
