@@ -25,9 +25,9 @@ from tarmac.llm.tables import result_frame
 MARKER = "▁"
 RESULT = "ids array<int>, n_tokens long, round_trip boolean, parity boolean"
 # Texts encoded by one library call; bounds the memory that a batch of long documents takes.
-CALL_CHARS = 8_000_000
-# Words kept per worker, about 60 MB: the first ones met, which hold the frequent ones.
-MAX_WORDS = 300_000
+CALL_CHARS = 2_000_000
+# Words kept per worker, about 50 MB: the first ones met, which hold the frequent ones.
+MAX_WORDS = 250_000
 LINE_WORDS = 1000
 
 
