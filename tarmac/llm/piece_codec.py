@@ -26,9 +26,10 @@ MARKER = "▁"
 RESULT = "ids array<int>, n_tokens long, round_trip boolean, parity boolean"
 # Texts encoded by one library call; bounds the memory that a batch of long documents takes.
 CALL_CHARS = 2_000_000
-# Words kept per worker, about 50 MB: the first ones met, which hold the frequent ones.
-MAX_WORDS = 250_000
+# Words kept per worker, about 40 MB: the first ones met, which hold the frequent ones.
+MAX_WORDS = 200_000
 LINE_WORDS = 1000
+FRAME_TEXTS = 500
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -194,11 +195,11 @@ def encoded(text: Column | str, model_path: str, threads: int = 2) -> Column:
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [
-                (ids, len(ids), same, parity)
-                for ids, same, parity in codec(model, threads).encode([t or "" for t in texts])
-            ]
-            yield result_frame(rows, RESULT)
+            # Short frames leave the worker as they are made, so a batch's ids are never held together.
+            for start in range(0, len(texts), FRAME_TEXTS):
+                part = [text or "" for text in texts.iloc[start : start + FRAME_TEXTS]]
+                rows = [(ids, len(ids), same, parity) for ids, same, parity in codec(model, threads).encode(part)]
+                yield result_frame(rows, RESULT)
 
     return F.pandas_udf(encode, RESULT).asNondeterministic()(text)
 
