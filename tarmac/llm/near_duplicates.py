@@ -12,6 +12,10 @@ components. Most buckets then lie in one component and are done; in the others,
 only documents outside the bucket's largest component are compared with the
 rest. No link between buckets' documents is lost that way.
 
+Before full sets are compared, signatures are: bits of the minima, and the
+set's parity bitmap, in which every shingle flips one bit. Two bitmaps never
+differ in more bits than the sets do in shingles, so that test loses no pair.
+
 A null or empty text has an empty set and is linked with nothing. Repeated
 texts are linked at similarity 1. Only id and text are read.
 """
@@ -33,9 +37,10 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 256
 # Pairs at 80 % similarity differ in 26 sketch bits on average; 57 lies over five deviations above.
 MAX_SKETCH_DIFFERENCE = 57
+PARITY_BITS = 1024
 SLICE_CHARS = 4_000_000
 
-SKETCH = "n_shingles long, set_key array<long>, bands array<long>, bits array<long>"
+SKETCH = "n_shingles long, set_key array<long>, bands array<long>, bits array<long>, parity array<long>"
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -81,10 +86,10 @@ def _hashed_sets(split: list[list[bytes]], words: int) -> Iterator[np.ndarray]:
         yield np.unique(runs)
 
 
-def sketch(shingles: np.ndarray) -> tuple[int, list[int], np.ndarray, np.ndarray]:
-    """Set size, a 128-bit key of the whole set, band keys, and a bit sketch of the minima."""
+def sketch(shingles: np.ndarray) -> tuple[int, list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """Set size, a 128-bit key of the whole set, band keys, a bit sketch of the minima, and the parity bitmap."""
     if not len(shingles):
-        return 0, [0, 0], np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        return 0, [0, 0], *(np.zeros(0, dtype=np.int64) for _ in range(3))
     step = max(1, 60_000 // len(shingles))
     minima = np.concatenate(
         [
@@ -98,16 +103,18 @@ def sketch(shingles: np.ndarray) -> tuple[int, list[int], np.ndarray, np.ndarray
     bits = np.unpackbits(_mixed(minima).view(np.uint8).reshape(-1, 8)[:, : SKETCH_BITS // 8 // 16], axis=1)
     packed = np.packbits(bits[:, : SKETCH_BITS // len(minima)])
     set_key = [int(part) for part in np.array([shingles.sum(), _mixed(shingles).sum()], dtype=np.uint64).view(np.int64)]
-    return len(shingles), set_key, keys.view(np.int64), packed.view(np.int64)
+    flips = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    parity = np.packbits((flips % 2).astype(np.uint8)).view(np.int64)
+    return len(shingles), set_key, keys.view(np.int64), packed.view(np.int64), parity
 
 
 def sketches(text: Column | str, words: int) -> Column:
-    """Struct of ``n_shingles``, ``set_key``, ``bands`` and ``bits`` for each text."""
+    """Struct of ``n_shingles``, ``set_key``, ``bands``, ``bits`` and ``parity`` for each text."""
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = [sketch(shingles) for shingles in shingle_sets(texts, words)]
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "bits"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "bits", "parity"])
 
     return F.pandas_udf(compute, SKETCH).asNondeterministic()(text)
 
@@ -133,13 +140,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return joined.filter(100 * F.col("shared") >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def _different_bits(left: str, right: str, size: int) -> Column:
+    longs = range(size // 64)
+    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in longs), F.lit(0))
+
+
 def _alike(left: str, right: str) -> Column:
-    """Whether two bit sketches are near enough for the pair to be compared in full."""
-    longs = range(SKETCH_BITS // 64)
-    different = sum(
-        (F.bit_count(F.col(f"{left}.bits")[i].bitwiseXOR(F.col(f"{right}.bits")[i])) for i in longs), F.lit(0)
-    )
-    return different <= MAX_SKETCH_DIFFERENCE
+    """Whether two signatures are near enough for the pair to be compared in full."""
+    total = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    # Sets at the similarity differ in at most this share of their summed sizes.
+    few = (100 + SIMILARITY_PERCENT) * _different_bits(f"{left}.parity", f"{right}.parity", PARITY_BITS)
+    near = _different_bits(f"{left}.bits", f"{right}.bits", SKETCH_BITS) <= MAX_SKETCH_DIFFERENCE
+    return near & (few <= (100 - SIMILARITY_PERCENT) * total)
 
 
 def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -155,11 +167,12 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id"))["doc_id"].alias("centre")
     buckets = members.groupBy("bucket").agg(drawn, F.count("*").alias("n")).filter("n > 1")
     members = stored(members.join(buckets, "bucket").select("bucket", "doc_id", "centre"), "buckets")
-    bits = firsts.select("doc_id", "bits")
+    signatures = firsts.select("doc_id", "n_shingles", "bits", "parity")
 
     ends = (F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
     stars = members.filter("doc_id <> centre").select(*ends).distinct()
-    near = stars.join(bits.alias("l"), F.col("a") == F.col("l.doc_id")).join(bits.alias("r"), F.col("b") == F.col("r.doc_id"))
+    near = stars.join(signatures.alias("l"), F.col("a") == F.col("l.doc_id"))
+    near = near.join(signatures.alias("r"), F.col("b") == F.col("r.doc_id"))
     links = _confirmed(stored(near.filter(_alike("l", "r")).select("a", "b"), "star-pairs"), docs, words)
     links = stored(links, "star-links")
     components = connected_components(links)
@@ -169,7 +182,7 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    open_ = placed.join(largest.filter("parts > 1").drop("parts"), "bucket").join(bits, "doc_id")
+    open_ = placed.join(largest.filter("parts > 1").drop("parts"), "bucket").join(signatures, "doc_id")
     open_ = stored(open_, "open-buckets")
     left, right = open_.filter("component <> main").alias("l"), open_.alias("r")
     apart = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component"))

@@ -151,18 +151,29 @@ def test_components_match_brute_force(spark):
     assert {r.node: r.component for r in rows} == {i: root(i) for i in parent if root(i) != i}
 
 
-def test_near_duplicates_match_brute_force(spark, odd_texts):
+def edited_copies(n: int) -> list[str]:
+    """Copies of one text with a few words each changed, so that only some pairs are near enough."""
+    rng = random.Random(11)
+    base = prose(7, 150).split()
+    return [" ".join(f"w{i}x{at}" if rng.random() < 0.025 else word for at, word in enumerate(base)) for i in range(n)]
+
+
+@pytest.mark.parametrize("case", ["odd", "edited copies"])
+def test_near_duplicates_match_brute_force(spark, odd_texts, case):
+    texts = odd_texts if case == "odd" else edited_copies(150)
+
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = [shingles(text) for text in odd_texts]
+    sets = [shingles(text) for text in texts]
     expected = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                expected[i] = min(expected[i], expected[j])
-    rows = near_duplicates.duplicate_groups(make_docs(spark, odd_texts)).orderBy("doc_id").collect()
+                old, new = sorted((expected[i], expected[j]), reverse=True)
+                expected = [new if e == old else e for e in expected]
+    rows = near_duplicates.duplicate_groups(make_docs(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), e) for s, e in zip(sets, expected, strict=True)]
 
 
