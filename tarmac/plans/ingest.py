@@ -20,6 +20,7 @@ from tarmac.sources.csv_lines import (
     parse_csv_lines,
     parse_data_lines,
 )
+from tarmac.sources.load_ledger import load_new_files
 from tarmac.sources.tables import read_ontime_lines
 
 LINES_SCHEMA = T.StructType(
@@ -113,6 +114,14 @@ def ontime_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_to_tables(read_ontime_lines(spark, data_dir), artifact_path(spark, "ontime-ingest"))
 
 
+def incremental_file_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the folder's raw CSV files that the flights table in ``folder`` lacks, and return that table's rows.
+
+    Without ``folder``, a new table is begun.
+    """
+    return load_new_files(read_ontime_lines(spark, data_dir), folder or artifact_path(spark, "incremental-load"))
+
+
 def month_lines(lines: DataFrame, month: str) -> DataFrame:
     """Lines of one month's files, ``ontime_<YYYYMM>_*``; the prefix filter reaches the parquet scan."""
     return lines.filter(F.col("file_name").startswith(f"ontime_{month}_"))
