@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tarmac.modeling import features as mf
-from tarmac.modeling.validation import kfold_cross_validate, with_folds
+from tarmac.modeling.validation import grid_cross_validate, kfold_cross_validate, with_folds
 from tarmac.plans import modelling as m
 from tests.compare import assert_same
 from tests.conftest import duck_connection
@@ -75,6 +75,32 @@ def test_holdout_beats_training_mean(spark, final_forest):
     assert v.select(*m.FLIGHT_KEY).distinct().count() == v.count()
 
 
+def test_holdout_uses_the_saved_forest(spark, sf_tiny, scratch_dir):
+    path = f"{scratch_dir}/small-forest"
+    fitted = m.fit_final_forest(m.model_table(spark, sf_tiny), num_trees=5, max_depth=2, model_path=path)
+    scored = m.holdout_scoring(spark, sf_tiny, path)
+    rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("ARR_DELAY") - F.col("prediction"), 2)))).first()[0]
+    saved = spark.read.parquet(f"{path}-scores").first()
+    assert saved.validation_rmse == fitted.validation_rmse == pytest.approx(rmse, rel=1e-9)
+
+
+def test_fold_results_are_saved(spark, scratch_dir):
+    # Made-up rows for the test: y = 2x + 1 exactly.
+    rows = spark.createDataFrame([(i, float(i), 2.0 * i + 1.0) for i in range(60)], "FL_NUM long, x double, label double")
+    data = with_folds(mf.assembler(["x"]).transform(rows), 3, 3, ["FL_NUM"])
+    kfold_cross_validate(data, LinearRegression(solver="normal"), "label", 3).save(f"{scratch_dir}/folds")
+    predictions = spark.read.parquet(f"{scratch_dir}/folds/predictions")
+    assert sorted(r.FL_NUM for r in predictions.collect()) == list(range(60))
+    model = LinearRegressionModel.load(f"{scratch_dir}/folds/model-3")
+    assert model.coefficients[0] == pytest.approx(2.0)
+
+    search = grid_cross_validate(data, lambda penalty: m.lasso(penalty), [{"penalty": 0.1}, {"penalty": 1.0}], k=3)
+    search.save(spark, f"{scratch_dir}/search")
+    assert spark.read.parquet(f"{scratch_dir}/search").groupBy("setting").count().orderBy("setting").collect() == [
+        ('{"penalty": 0.1}', 3), ('{"penalty": 1.0}', 3)
+    ]
+
+
 def test_forest_grid_laws(spark, sf_tiny):
     data = m.tuning_rows(spark, sf_tiny)
     search = m.tune_forest(data)
