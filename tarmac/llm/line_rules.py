@@ -1,8 +1,8 @@
 """Line-first cleaning: judge each line, drop the failing ones, then reject documents that lost too much.
 
 A line fails when it is navigation (words split by bars), symbol noise,
-shouting, one word over and over, boilerplate, or a fragment without closing
-punctuation. A document is rejected when the lines that pass hold less than
+shouting, the same words over and over, boilerplate, or a fragment without
+closing punctuation. A document is rejected when the lines that pass hold less than
 ``MIN_KEPT_SHARE`` of its words, or when it fails the document-wide base rule
 (too few words, or too many words in repeated passages).
 
@@ -26,6 +26,7 @@ from tarmac.llm.tables import result_frame, split_words
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
+STRETCH_WORDS = 50
 MIN_KEPT_SHARE = 0.7
 
 SYMBOLS = "#*$%&|<>"
@@ -44,6 +45,30 @@ RESULT = (
 )
 
 
+def _few_distinct(words: list[str]) -> bool:
+    n = len(words)
+    if n < 10 or (distinct := len(set(words))) * 2 > n:
+        return False
+    followed_by_itself = sum(map(eq, words, words[1:]))
+    return distinct * 3 <= n or followed_by_itself * 2 >= n
+
+
+def is_repetitive(words: list[str]) -> bool:
+    """Whether most of a line says the same words, or the same passage, over and over.
+
+    The share of distinct words falls with length in any text, so it is taken
+    in stretches of ``STRETCH_WORDS`` words. Passages too long to show within
+    a stretch count where they return word for word.
+    """
+    n = len(words)
+    if n <= STRETCH_WORDS:
+        return _few_distinct(words)
+    stretches = (words[i : i + STRETCH_WORDS] for i in range(0, n, STRETCH_WORDS))
+    if sum(len(stretch) for stretch in stretches if _few_distinct(stretch)) * 2 > n:
+        return True
+    return len(set(words)) * 3 <= n and repeated_words(words) * 2 > n
+
+
 def line_failure(line: str) -> str | None:
     """The first rule that a line breaks, or None for a line to keep."""
     words = line.split()
@@ -56,10 +81,8 @@ def line_failure(line: str) -> str | None:
         return "symbols"
     if n >= 3 and line.isupper() and line.count("!") * 2 >= n:
         return "shouting"
-    if n >= 10 and (distinct := len(set(words))) * 2 <= n:
-        followed_by_itself = sum(map(eq, words, words[1:]))
-        if distinct * 3 <= n or followed_by_itself * 2 >= n:
-            return "repetition"
+    if is_repetitive(words):
+        return "repetition"
     if n <= BOILERPLATE_MAX_WORDS and BOILERPLATE.search(line):
         return "boilerplate"
     if n <= 3 and not line.rstrip().endswith(CLOSING):
@@ -67,7 +90,7 @@ def line_failure(line: str) -> str | None:
     return None
 
 
-def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
+def repeated_words(words: list[bytes] | list[str], window: int = WINDOW_WORDS) -> int:
     """Words inside a window of ``window`` words that stands in the text at least twice."""
     if len(words) <= window:
         return 0

@@ -57,6 +57,19 @@ def test_line_rules_counts_and_verdicts():
     assert line_rules.judge(clean + "\nAll rights reserved.")[8] == clean
 
 
+def test_length_alone_does_not_make_a_line_repetitive():
+    rng = random.Random(12)
+    vocabulary = prose(13, 1500).split()
+    # As in natural text, the word of rank r comes up about 1 / r as often as the first.
+    words = rng.choices(vocabulary, weights=[1 / rank for rank in range(5, len(vocabulary) + 5)], k=6000)
+    assert len(set(words)) * 3 <= len(words)
+    text = " ".join(words) + "."
+    assert line_rules.line_failure(text) is None and line_rules.judge(text)[7]
+    phrase = prose(14, 30)
+    for repeated in ("buy now " * 2000, " ".join([phrase] * 100), "word " * 400 + " ".join(words[:300])):
+        assert line_rules.line_failure(repeated) == "repetition"
+
+
 def test_repeated_words_counts_covered_words_once():
     words = [b"a", b"b", b"c", b"d"] * 3 + [b"x"]
     brute = set()
