@@ -1,12 +1,14 @@
 """License scan: an exact set-similarity join between text blocks and license templates.
 
-A block is a line. It matches a template when it holds at least
-``CONTAINMENT`` of the template's distinct words. The join is exact: the words
-of each template are put in order of their frequency over the whole corpus,
-rarest first, and a block can only reach the threshold if it holds one of the
-template's first words (prefix filter), is long enough (length filter), and
-still has enough words to come after the first one found (position filter).
-Only pairs that pass all three are compared in full.
+Blocks are all runs of consecutive words of about a template's length, across
+line ends, since notices are often wrapped. A block matches a template when it
+holds at least ``CONTAINMENT`` of the template's distinct words. The join is
+exact: the words of each template are put in order of their frequency over the
+whole corpus, rarest first, and a block can only reach the threshold if it
+holds one of the template's first words (prefix filter). Only blocks around
+such words are compared in full.
+
+Of the matches that start in a line, the closest count.
 
 License names in running text are found as phrases beside that. A null or
 empty text has no words, no labels and score 0. Repeated rows are judged
@@ -17,8 +19,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -93,31 +97,66 @@ class TemplateIndex:
     """Templates filed under the words of their prefixes."""
 
     def __init__(self, templates: list[tuple[str, str]], frequencies: dict[bytes, int], containment: float):
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.prefixes: dict[bytes, list[int]] = defaultdict(list)
         self.templates = []
         for label, template in templates:
-            words = sorted(set(words_of(template)), key=lambda word: (frequencies.get(word, 0), word))
+            in_order = words_of(template)
+            words = sorted(set(in_order), key=lambda word: (frequencies.get(word, 0), word))
             needed = math.ceil(containment * len(words) - 1e-9)
-            for position, word in enumerate(words[: len(words) - needed + 1]):
-                self.prefixes[word].append((len(self.templates), position))
-            self.templates.append((label, frozenset(words), needed))
-
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """The closest labels among those whose templates reach the threshold, with their containment."""
-        first: dict[int, int] = {}
-        for word in block & self.prefixes.keys():
-            for template, position in self.prefixes[word]:
-                first[template] = min(position, first.get(template, position))
-        found: dict[str, float] = {}
-        for template, position in first.items():
-            label, words, needed = self.templates[template]
-            if len(block) < needed or len(words) - position < needed:
-                continue
-            shared = len(words & block)
-            if shared >= needed:
-                found[label] = max(found.get(label, 0.0), shared / len(words))
-        best = max(found.values(), default=0.0)
-        return {label: share for label, share in found.items() if share == best}
+            # As a notice may lack some words of the template, it may have some more.
+            width = math.ceil(len(in_order) / containment - 1e-9)
+            for word in words[: len(words) - needed + 1]:
+                self.prefixes[word].append(len(self.templates))
+            self.templates.append((label, frozenset(words), needed, width))
+
+    def windows(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Template, start and number of shared words of every block that reaches the threshold.
+
+        Blocks start at a word of their template.
+        """
+        held = self.prefixes.keys() & set(words)
+        hits: dict[int, list[int]] = defaultdict(list)
+        for at, word in enumerate(words) if held else ():
+            if word in held:
+                for template in self.prefixes[word]:
+                    hits[template].append(at)
+        for template, places in hits.items():
+            _, wanted, needed, width = self.templates[template]
+            start = 0
+            for hit in places:
+                start = max(start, hit - width + 1)
+                if len(wanted.intersection(words[start : hit + width])) < needed:
+                    continue
+                for start in range(start, hit + 1):
+                    if words[start] in wanted:
+                        shared = len(wanted.intersection(words[start : start + width]))
+                        if shared >= needed:
+                            yield template, start, shared
+                start = hit + 1
+
+    def matches(self, words: list[bytes]) -> list[tuple[int, str, float]]:
+        """Start, label and containment of every match, in order."""
+        found = []
+        for template, start, shared in self.windows(words):
+            _, wanted, _, width = self.templates[template]
+            places, seen = [], set()
+            for at in range(start, min(start + width, len(words))):
+                if words[at] in wanted:
+                    places.append(at)
+                    seen.add(words[at])
+                    if len(seen) == shared:
+                        break
+            found.append((-shared / len(wanted), places[-1] - start, start, template, places))
+        # Closest first. A match goes when most of its words are in a closer one, or in one of the same template.
+        taken: dict[int, list[tuple[float, int]]] = defaultdict(list)
+        kept = []
+        for rank, _, start, template, places in sorted(found):
+            covered = sum(any(r < rank or t == template for r, t in taken.get(at, ())) for at in places)
+            if 2 * covered <= len(places):
+                kept.append((start, self.templates[template][0], -rank))
+                for at in places:
+                    taken[at].append((rank, template))
+        return sorted(kept)
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -140,16 +179,23 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
 
 
 def scan(text: str | None, index: TemplateIndex, phrases: dict[str, str]) -> tuple:
-    """Word count, phrase places, labels, score and matching blocks of one document."""
+    """Word count, phrase places, labels, score and matching blocks of one document.
+
+    A block has the number of the line it starts in; of several with one label, a line gives the closest.
+    """
     raw = (text or "").encode("utf-8", "surrogatepass").lower()
     words = WORD.findall(raw)
     places = phrase_places(words, phrases)
-    blocks = []
-    held = index.prefixes.keys() & set(words)
-    if held:
-        for number, line in enumerate(raw.split(b"\n")):
-            if any(word in line for word in held):
-                blocks += [(number, label, share) for label, share in index.matches(set(WORD.findall(line))).items()]
+    closest: dict[tuple[int, str], float] = {}
+    if matches := index.matches(words):
+        line_ends = list(accumulate(len(WORD.findall(line)) for line in raw.split(b"\n")))
+        for start, label, share in matches:
+            block = (bisect_right(line_ends, start), label)
+            closest[block] = max(share, closest.get(block, 0.0))
+    best: dict[int, float] = {}
+    for (line, _), share in closest.items():
+        best[line] = max(share, best.get(line, 0.0))
+    blocks = [(line, label, share) for (line, label), share in closest.items() if share == best[line]]
     base = {label for _, label in places}
     labels = base | {label for _, label, _ in blocks}
     starts = [start for start, _ in places]

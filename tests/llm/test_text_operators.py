@@ -240,3 +240,35 @@ def test_license_scan_finds_what_full_comparison_finds(spark):
     assert {(b.line, b.label) for b in rows[0].blocks} == expected
     assert (rows[1].n_words, rows[1].labels, rows[1].score) == (0, "", 0.0)
     assert (rows[2].n_base, rows[2].first_word, rows[2].last_word, rows[2].base_labels) == (2, 0, 2, "mit")
+
+
+def license_index():
+    return license_scan.TemplateIndex(license_scan.TEMPLATES, {}, license_scan.CONTAINMENT)
+
+
+def test_license_notices_are_found_across_line_ends():
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy",
+    }
+    for label, notice in notices.items():
+        result = license_scan.scan(f"{prose(15, 40)}\n{notice}\n{prose(16, 40)}", license_index(), license_scan.PHRASES)
+        assert result[5] == label and result[6] == 1.0
+        assert [block[:2] for block in result[7]] == [(1, label)]
+
+
+def test_license_blocks_are_those_of_comparing_every_block():
+    index, rng = license_index(), random.Random(17)
+    vocabulary = [word for _, template in license_scan.TEMPLATES for word in license_scan.words_of(template)]
+    words = []
+    for _ in range(300):
+        notice = license_scan.words_of(rng.choice(license_scan.TEMPLATES)[1])
+        words += [rng.choice(vocabulary) if rng.random() < 0.1 else word for word in notice] + rng.choices(vocabulary, k=5)
+    expected = set()
+    for template, (_, wanted, needed, width) in enumerate(index.templates):
+        for start, word in enumerate(words):
+            shared = len(wanted & set(words[start : start + width]))
+            if word in wanted and shared >= needed:
+                expected.add((template, start, shared))
+    found = list(index.windows(words))
+    assert len(found) == len(expected) > 300 and set(found) == expected
