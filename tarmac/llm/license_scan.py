@@ -8,7 +8,8 @@ whole corpus, rarest first, and a block can only reach the threshold if it
 holds one of the template's first words (prefix filter). Only blocks around
 such words are compared in full.
 
-Of the matches that start in a line, the closest count.
+Every match counts, save those that rest on the words of a closer one: a
+CC BY-NC notice also holds most words of the one for CC BY-SA.
 
 License names in running text are found as phrases beside that. A null or
 empty text has no words, no labels and score 0. Repeated rows are judged
@@ -192,10 +193,7 @@ def scan(text: str | None, index: TemplateIndex, phrases: dict[str, str]) -> tup
         for start, label, share in matches:
             block = (bisect_right(line_ends, start), label)
             closest[block] = max(share, closest.get(block, 0.0))
-    best: dict[int, float] = {}
-    for (line, _), share in closest.items():
-        best[line] = max(share, best.get(line, 0.0))
-    blocks = [(line, label, share) for (line, label), share in closest.items() if share == best[line]]
+    blocks = [(line, label, share) for (line, label), share in closest.items()]
     base = {label for _, label in places}
     labels = base | {label for _, label, _ in blocks}
     starts = [start for start, _ in places]

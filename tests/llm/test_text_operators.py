@@ -272,3 +272,14 @@ def test_license_blocks_are_those_of_comparing_every_block():
                 expected.add((template, start, shared))
     found = list(index.windows(words))
     assert len(found) == len(expected) > 300 and set(found) == expected
+
+
+def test_every_license_of_a_line_is_found():
+    texts = {
+        "Released under the MIT License. Redistribution and use in source and binary forms with or without changes are permitted": "bsd,mit",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-SA 4.0, parts licensed under CC BY-NC 4.0.": "cc-by-nc,cc-by-sa",
+        "This work is released under the GNU General Public License version 3": "gpl",
+    }
+    for text, labels in texts.items():
+        assert license_scan.scan(text, license_index(), license_scan.PHRASES)[5] == labels
