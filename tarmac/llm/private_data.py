@@ -59,6 +59,9 @@ CONTEXT_CHARS = 24
 SECRET_WORDS = r"(?i)(?:password|passwd|pwd|token|secret|api.?key|access.?key|credential)\W*$"
 PERSON_WORDS = r"(?i)(?:ssn|social security|passport|tax id|call|phone|tel|mobile|fax|contact|write to|mail)\W*$"
 
+# Anything but the punctuation that encloses or ends a value in running text.
+TELLING = r"""[^\s.,;:!?()\[\]{}<>"']"""
+
 SPANS = "array<struct<start:int,place:int,end:int,kind:string,value:string,before:string>>"
 TRAINING_EXAMPLES = 8000
 TREES, DEPTH = 12, 3
@@ -240,15 +243,31 @@ def fit_candidates(texts: DataFrame, trees: int = TREES, depth: int = DEPTH) ->
     return CandidateModel([tree.toDebugString for tree in model.trees], list(model.treeWeights), thresholds)
 
 
+def _uncovered(span: Column, others: Column) -> Column:
+    """What the other spans leave of a span's value."""
+
+    def cut(state: Column, other: Column) -> Column:
+        gap = F.substring(span["value"], state["at"] - span["start"] + 1, other["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], other["end"]).alias("at"), F.concat(state["left"], gap).alias("left"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["left"], F.substring(span["value"], state["at"] - span["start"] + 1, F.length(span["value"])))
+
+    first = F.struct(span["start"].alias("at"), F.lit("").alias("left"))
+    return F.aggregate(F.array_sort(others), first, cut, finish)
+
+
 def with_spans(docs: DataFrame, model: CandidateModel) -> DataFrame:
     """Each document as a struct ``doc``, with ``formats`` (format spans) and ``spans`` (all spans).
 
-    A candidate that overlaps a format span, or an accepted candidate before it, is left out.
+    An accepted candidate is left out only where format spans and the candidates
+    before it cover it, punctuation at its ends aside; otherwise it stands beside them.
     """
 
     def add(spans: Column, span: Column) -> Column:
-        overlaps = F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-        return F.when(overlaps, spans).otherwise(F.concat(spans, F.array(span)))
+        overlapping = F.filter(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+        covered = (F.size(overlapping) > 0) & ~_uncovered(span, overlapping).rlike(TELLING)
+        return F.when(covered, spans).otherwise(F.concat(spans, F.array(span)))
 
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(

@@ -147,6 +147,15 @@ def test_private_spans_and_redaction(spark):
     assert [r.text for r in redacted[1:]] == [None, "", "Nothing here, version 2.0."]
 
 
+def test_secret_around_a_card_number_is_redacted_whole(spark):
+    # The token and the address are made up; the token's run of digits passes the check of a card number.
+    text = "password=ab12cd4111111111111111ef56ab78cd90ef, or write to jo@mail.example.com."
+    model = private_data.fit_candidates(private_data.training_texts(spark, 1500))
+    docs = make_docs(spark, [text])
+    assert [s.kind for s in private_data.with_spans(docs, model).first().spans] == ["secret", "card", "email"]
+    assert private_data.redact(docs, model).first().text == "password=[SECRET], or write to [EMAIL]."
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
