@@ -32,16 +32,23 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+SECRET_NAMES = r"(?:password|passwd|pwd|token|secret|api.?key|access.?key|credential)"
+ASSIGNED = r"""["']?\s{0,8}[=:]{1,2}[=>]?\s{0,8}"""
 CANDIDATES = {
     "secret": r"(?:\G|(?<![A-Za-z0-9_/+-]))(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
     # Telephone, card and tax numbers, also where they run into other digits across a space.
     "number": r"(?<![0-9])(?:\+[0-9]{1,3}[\x20().-]{0,2}[0-9]{3}[\x20().-]{0,2}[0-9]{3}[\x20.-]?[0-9]{4}"
     r"|[0-9]{3}[\x20.-][0-9]{2,3}[\x20.-][0-9]{4}|[0-9]{14,19})(?![0-9])",
     "contact": r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++",
+    # Whatever a secret's name is set to: all between quotes, or up to white space. The first look
+    # back is short, so that the long one is tried at few places.
+    "password": r"""(?i)(?<=[=:>\s"'])(?=[^\s"'=>])(?<=[=:][=>]?\s{0,8}["']?)"""
+    rf"""(?:(?<={SECRET_NAMES}{ASSIGNED}")[^"\n]++(?=")|(?<={SECRET_NAMES}{ASSIGNED}')[^'\n]++(?=')"""
+    rf"""|(?<={SECRET_NAMES}{ASSIGNED}["']?)\S*[^\s.,;:)"'])""",
 }
 KINDS = [*FORMATS, *CANDIDATES]
 # A text without the sign can't hold the kind.
-SIGNS = {"email": "@", "phone": "+", "contact": "@"}
+SIGNS = {"email": "@", "phone": r"\+", "contact": "@", "password": rf"(?i){SECRET_NAMES}{ASSIGNED}"}
 
 FEATURES = (
     "length",
@@ -54,11 +61,19 @@ FEATURES = (
     "country_code",
     "secret_before",
     "person_before",
+    "stand_in",
 )
 CONTEXT_CHARS = 24
-SECRET_WORDS = r"(?i)(?:password|passwd|pwd|token|secret|api.?key|access.?key|credential)\W*$"
+SECRET_WORDS = rf"(?i){SECRET_NAMES}\W*$"
 PERSON_WORDS = r"(?i)(?:ssn|social security|passport|tax id|call|phone|tel|mobile|fax|contact|write to|mail)\W*$"
 
+# What stands after a secret's name where no secret is given: types, empty values, form labels, running text, variables.
+STAND_INS = (
+    "required optional string text null none nil undefined true false empty hidden forgot remember enter change see"
+    " your the a an this that to is it you we in of for and or not no must should password token secret"
+).split()
+STAND_IN = rf"(?i)^(?:{'|'.join(STAND_INS)}|your[ _-].*|\*+|<[^<>]*>|\$?\{{.*\}})$"
+
 # Anything but the punctuation that encloses or ends a value in running text.
 TELLING = r"""[^\s.,;:!?()\[\]{}<>"']"""
 
@@ -89,8 +104,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     pairs = F.zip_with(before, value, lambda b, v: F.struct(b.alias("before"), v.alias("value")))
     first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
     found = F.aggregate(pairs, first, add, lambda state: state["spans"])
-    possible = F.contains(text, F.lit(SIGNS[kind])) if kind in SIGNS else text.rlike("[0-9]")
-    return F.when(possible, found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(SIGNS.get(kind, "[0-9]")), found).otherwise(F.array().cast(SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -151,6 +165,7 @@ def candidate_features(span: Column) -> list[Column]:
         value.startswith("+").cast("double"),
         span["before"].rlike(SECRET_WORDS).cast("double"),
         span["before"].rlike(PERSON_WORDS).cast("double"),
+        span["value"].rlike(STAND_IN).cast("double"),
     ]
 
 
@@ -168,6 +183,8 @@ def training_texts(spark: SparkSession, examples: int = TRAINING_EXAMPLES) -> Da
         return [F.substring(values, start, size) for start, size in zip(starts, sizes, strict=True)]
 
     length = 16 + F.col("id") % 25
+    words = F.translate(hexes, "0123456789", "ghijklmnop")
+    stand_in = F.element_at(F.array(*map(F.lit, STAND_INS)), (F.pmod(F.xxhash64("id"), F.lit(len(STAND_INS))) + 1).cast("int"))
     private = [
         F.concat(F.lit("sign in with password="), F.substring(hexes, F.lit(1), length)),
         F.concat(F.lit('set token = "'), F.substring(hexes, F.lit(1), length), F.lit('" there')),
@@ -177,6 +194,11 @@ def training_texts(spark: SparkSession, examples: int = TRAINING_EXAMPLES) -> Da
         F.concat(F.lit("please call "), F.concat_ws("-", *cut(numbers, 3, 3, 4))),
         F.concat(F.lit("and +1 ("), F.concat_ws(") ", *cut(numbers, 3, 3)), F.lit("-0199 4000")),
         F.concat(F.lit("write to jo"), F.substring(hexes, 1, 5), F.lit("@mailhost")),
+        F.concat(F.lit("with password="), F.substring(words, F.lit(1), 4 + F.col("id") % 7), F.substring(numbers, 1, 1)),
+        F.concat(F.lit("the password: "), F.concat_ws("-", *cut(words, 7, 5, 7)), F.lit(" works")),
+        F.concat(F.lit("pwd: "), F.substring(words, F.lit(1), 4 + F.col("id") % 9), F.lit(" for now")),
+        F.concat(F.lit('"secret": "'), F.substring(letters, F.lit(1), 4 + F.col("id") % 9), F.lit('"}')),
+        F.concat(F.lit("token="), F.substring(numbers, F.lit(1), 4 + F.col("id") % 5)),
     ]
     public = [
         F.concat(F.lit("on the day 20"), F.concat_ws("-", *cut(numbers, 2, 2, 2)), F.lit(" 10:00")),
@@ -186,6 +208,8 @@ def training_texts(spark: SparkSession, examples: int = TRAINING_EXAMPLES) -> Da
         F.concat(F.lit("in section_"), F.substring(numbers, 1, 3), F.lit("/introduction")),
         F.concat(F.lit("the internationalization"), F.substring(numbers, 1, 2), F.lit(" effort")),
         F.concat(F.lit("sold 3@"), F.substring(numbers, 1, 2), F.lit(" each")),
+        F.concat(F.lit("the password: "), stand_in, F.lit(" field")),
+        F.concat(F.lit("open(token="), stand_in, F.lit(")")),
     ]
     # A long number is private when its check digit makes it a card's.
     long_number = F.substring(numbers, 1, 16)

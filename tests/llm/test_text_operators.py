@@ -156,6 +156,21 @@ def test_secret_around_a_card_number_is_redacted_whole(spark):
     assert private_data.redact(docs, model).first().text == "password=[SECRET], or write to [EMAIL]."
 
 
+def test_short_and_plain_passwords_are_found(spark):
+    # All passwords are made up.
+    texts = {
+        "Use password=hunter2, then go on.": "Use password=[PASSWORD], then go on.",
+        "password: correct-horse-battery": "password: [PASSWORD]",
+        '{"user": "jo", "Password": "four plain words here"}': '{"user": "jo", "Password": "[PASSWORD]"}',
+        "pwd = swordfish": "pwd = [PASSWORD]",
+        "password: required, token=None, secret: the way": None,
+        "No password was set: see chapter 4.": None,
+    }
+    model = private_data.fit_candidates(private_data.training_texts(spark))
+    rows = private_data.redact(make_docs(spark, list(texts)), model).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [new or old for old, new in texts.items()]
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
