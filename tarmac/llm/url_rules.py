@@ -1,7 +1,7 @@
 """URL filtering by pattern rules that are fetched through their rarest literal token.
 
 Each rule names a verdict and a regular expression over host and path, with
-the literal host tokens that any match must hold. A rule is filed under the one
+the literal tokens that any match must hold. A rule is filed under the one
 of its tokens that the fewest URLs hold. A URL's own tokens then fetch the few
 rules that could match, and only those run their expression, so the cost of a
 URL does not grow with the number of rules.
@@ -117,7 +117,7 @@ class RuleIndex:
         """Host, path, the deciding site rule, the first matching block pattern, and the verdict."""
         host, path = host_and_path(url)
         site, pattern = None, None
-        for token in self.by_token.keys() & TOKEN.findall(host):
+        for token in self.by_token.keys() & TOKEN.findall(host + lower(path)):
             for rule, expression in self.by_token[token]:
                 if not expression.search(host + path):
                     continue

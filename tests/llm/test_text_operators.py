@@ -245,6 +245,13 @@ def test_url_rules_agree_with_running_every_rule(spark):
         assert {row.rule, row.pattern} - {None} <= fits and bool(fits) == bool(row.rule or row.pattern)
 
 
+def test_url_rules_for_paths_run():
+    rule = url_rules.Rule("casino pages", "block", ("casino",), r"/[Cc]asino/", False)
+    index = url_rules.RuleIndex([rule], {})
+    urls = ("http://a.org/casino/1", "http://a.org/x/Casino/", "http://a.org/?u=/casino/", "http://casino.org/")
+    assert [index.judge(url)[4] for url in urls] == ["block", "block", "allow", "allow"]
+
+
 def test_license_scan_finds_what_full_comparison_finds(spark):
     lines = [
         "Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "all rights are reserved", prose(9, 30), "",
