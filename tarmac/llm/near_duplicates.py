@@ -199,7 +199,17 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 5) -> DataFrame:
-    """The documents without those that have a near duplicate with a lower id; all columns stay."""
-    groups = duplicate_groups(docs, words)
-    dropped = groups.filter("component_id <> doc_id").select("doc_id")
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without those that have a near duplicate with a lower id; all columns stay.
+
+    Of rows that repeat a document's id, one stays.
+    """
+    copies = F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy")
+    marked = duplicate_groups(docs, words).groupBy("doc_id").agg(copies, F.count("*").alias("n"))
+    marked = stored(marked.filter("is_copy or n > 1"), "near-duplicates")
+    kept = docs.join(marked, "doc_id", "left_anti").select(docs.columns)
+    repeated = marked.filter("not is_copy")
+    if repeated.isEmpty():
+        return kept
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc")
+    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
+    return kept.unionByName(once.select("doc.*"))

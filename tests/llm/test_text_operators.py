@@ -214,6 +214,12 @@ def test_near_duplicates_match_brute_force(spark, odd_texts, case):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), e) for s, e in zip(sets, expected, strict=True)]
 
 
+def test_one_row_stays_of_repeated_ids(spark):
+    docs = make_docs(spark, [prose(18, 50), prose(19, 50), None, prose(18, 50)])
+    rows = near_duplicates.one_of_each(docs.unionByName(docs)).orderBy("doc_id").collect()
+    assert rows == docs.filter("doc_id < 3").orderBy("doc_id").collect()
+
+
 def test_repeated_passages_match_brute_force(spark, odd_texts):
     texts = [*odd_texts, "ab" * 200, "x" + "ab" * 130, prose(1, 200)[37:300] + prose(8, 50)]
     seen, rows = set(), []
