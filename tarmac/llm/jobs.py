@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import license_scan, line_rules, near_duplicates, piece_codec, private_data, quality_model, repeated_passages, source_mix, url_rules, vector_search
+from tarmac.llm import language_id, license_scan, line_rules, near_duplicates, piece_codec, private_data, quality_model, repeated_passages, source_mix, url_rules, vector_search
 from tarmac.llm.tables import read_table, stored
 
 
@@ -89,3 +89,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier in the corpus."""
     return repeated_passages.without_repeats(read_table(spark, data_dir, "documents"), with_bytes=False)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network that has learnt from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    network = language_id.fit(docs.filter(~F.col("held_out")))
+    return docs.select("doc_id", "held_out", language_id.predicted(network, F.col("text")).alias("p")).select("doc_id", "held_out", "p.*")
