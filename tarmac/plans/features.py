@@ -15,7 +15,6 @@ from tarmac.functions.keys import key_hash_sql
 from tarmac.operators import profiling, quantiles, sampling
 from tarmac.operators.sampling import FOLD_SEED, SAMPLE_SEED, SPLIT_SEED
 from tarmac.operators.schedule import with_departure_time_features
-from tarmac.operators.versions import current_flights
 from tarmac.plans.common import load_current_flights, with_current
 from tarmac.schema import FLIGHT_KEY, ONTIME_FIELDS
 from tarmac.sources.tables import read_ontime
@@ -27,15 +26,7 @@ def _keyed(df: DataFrame, columns: dict) -> DataFrame:
     return df.select(*FLIGHT_KEY, *[col.alias(name) for name, col in columns.items()])
 
 
-# --- versions and raw-table profiles ----------------------------------------
-
-CURRENT_FLIGHT_VERSIONS_SQL = with_current("SELECT * REPLACE (timezone('UTC', INGESTED_AT) AS INGESTED_AT) FROM current")
-
-
-def current_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per flight: the latest load, all columns as stored; repeats collapse."""
-    return current_flights(read_ontime(spark, data_dir))
-
+# --- raw-table profiles ----------------------------------------
 
 CAST_DOUBLES_TO_INT_SQL = "SELECT " + ", ".join(
     f"TRY_CAST(trunc({n}) AS INTEGER) AS {n}" if t.simpleString() == "double"

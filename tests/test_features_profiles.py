@@ -12,7 +12,6 @@ from tests.compare import assert_same
 from tests.conftest import duck_connection
 
 CASES = [
-    (fe.current_flight_versions, fe.CURRENT_FLIGHT_VERSIONS_SQL),
     (fe.cast_doubles_to_int, fe.CAST_DOUBLES_TO_INT_SQL),
     (fe.column_null_counts, fe.COLUMN_NULL_COUNTS_SQL),
     (fe.delay_flag_features, fe.DELAY_FLAG_FEATURES_SQL),
