@@ -54,16 +54,22 @@ def kernel_density(
     # parameter lookups below stay equi-joins on ``grp``.
     grp = F.lit("*") if group is None else (F.col(group) if isinstance(group, str) else group).cast("string")
     kept = _kept_values(df, value_col, [grp.alias("grp")], lo, hi).filter(F.col("grp").isNotNull())
-    keys = ["grp"]
+    found = counted_density(kept.groupBy("grp", "x").agg(F.count(F.lit(1)).alias("c")), ["grp"], grid_points)
+    return found if group is not None else found.drop("grp")
 
+
+def counted_density(counts: DataFrame, keys: list[str], grid_points: int = GRID_POINTS) -> DataFrame:
+    """The densities of ``kernel_density`` for each group of ``keys``, from the count ``c`` of each distinct value ``x``."""
+    n, total = F.sum("c"), F.sum(F.col("c") * F.col("x"))
+    variance = (F.sum(F.col("c") * F.col("x") * F.col("x")) - total * total / n) / (n - 1)
     iqr = F.col("q")[1] - F.col("q")[0]
     spread = F.when(iqr > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
     params = (
-        kept.groupBy(*keys)
+        counts.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp("x").alias("sd"),
-            F.percentile("x", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+            n.alias("n"),
+            F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("sd"),
+            F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)), F.col("c")).alias("q"),
             F.min("x").alias("x_min"),
             F.max("x").alias("x_max"),
         )
@@ -73,7 +79,6 @@ def kernel_density(
         .select(*keys, "n", "h", "x_min", "step")
     )
 
-    counts = kept.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c"))
     last = grid_points - 1
     reach = F.lit(KERNEL_REACH) * F.col("h")
     first_idx = F.greatest(F.lit(0), F.ceil((F.col("x") - reach - F.col("x_min")) / F.col("step")).cast("int"))
@@ -91,7 +96,7 @@ def kernel_density(
     grid = params.select(*keys, "x_min", "step")
     density = contributions.unionByName(zeros).groupBy(*keys, "i").agg(F.sum("w").alias("density"))
     return density.join(grid, on=keys, how="inner").select(
-        *(keys if group is not None else []),
+        *keys,
         (F.col("i") + 1).cast("int").alias("point"),
         (F.col("x_min") + F.col("i") * F.col("step")).alias("x"),
         "density",

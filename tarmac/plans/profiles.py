@@ -6,14 +6,17 @@ constants state the exact results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import clock
+from tarmac.modeling.additive_squares import fit_effects, square_sums
 from tarmac.operators import distributions, profiling
+from tarmac.operators.schedule import with_departure_time_features
 from tarmac.plans.common import current_or_load, with_current
 from tarmac.plans.exploration import measure_columns
 from tarmac.schema import CORRELATION_COLUMNS, MEASURE_COLUMNS
+from tarmac.session import cut_lineage
 
 _KEPT_NINE_SQL = "kept AS (SELECT {cols} FROM current WHERE {nonnull})".format(
     cols=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CORRELATION_COLUMNS),
@@ -86,7 +89,8 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, flights: DataFram
     )
 
 
-def _density_sql(value_sql: str, group_sql: str | None, lo: float, hi: float) -> str:
+def _density_sql(value_sql: str, group_sql: str | None, lo: float | None, hi: float | None) -> str:
+    lo, hi = -1e300 if lo is None else lo, 1e300 if hi is None else hi
     grp = group_sql or "'*'"
     select_grp = "grp, " if group_sql else ""
     return with_current(
@@ -144,6 +148,56 @@ def density_by_group(
     return distributions.kernel_density(with_clock_numbers(flights, column), column, group=F.col("_group"), lo=lo, hi=hi)
 
 
+# Every density of the exploration: measure, group column if any, and limits.
+REPORTED_DENSITIES = [
+    ("DEP_DELAY", None, -10.0, 120.0),
+    ("AIR_TIME", None, 0.0, None),
+    ("DISTANCE", None, None, None),
+    ("CRS_DEP_TIME", None, None, None),
+    ("CRS_ELAPSED_TIME", None, None, None),
+    ("DEP_DELAY", "DAYPART", 1.0, 60.0),
+    ("DEP_DELAY_NEW", "MONTH", 1.0, 60.0),
+    ("DEP_DELAY_NEW", "DAY_OF_WEEK", 1.0, 60.0),
+    ("ARR_DELAY", "DISTANCE_GROUP", -10.0, 50.0),
+]
+
+
+def _density_report_sql() -> str:
+    values = {"CRS_DEP_TIME": "TRY_CAST(trim(CRS_DEP_TIME) AS DOUBLE)"}
+    parts, selects = [], []
+    for i, (column, group, lo, hi) in enumerate(REPORTED_DENSITIES):
+        groups = "'all'" if group is None else _DAYPART_SQL if group == "DAYPART" else f"CAST({group} AS VARCHAR)"
+        value = values.get(column, f"CAST({column} AS DOUBLE)")
+        parts.append(f"d{i} AS ({_density_sql(value, groups, lo, hi)})")
+        selects.append(f"SELECT '{column}' AS column_name, '{group or 'all'}' AS group_column, * FROM d{i}")
+    return "WITH " + ",\n".join(parts) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+DENSITY_REPORT_SQL = _density_report_sql()
+
+
+def density_report(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Every density of the exploration in one table, from one reading of the flights.
+
+    Each flight gives a value to each density; only counts of distinct values go on.
+    """
+    flights = with_clock_numbers(current_or_load(spark, data_dir, flights), "CRS_DEP_TIME")
+    flights = flights.withColumn("DAYPART", clock.daypart("CRS_DEP_TIME"))
+
+    def value(column: str, group: str | None, lo: float | None, hi: float | None) -> Column:
+        x = F.col(column).cast("double")
+        inside = x.isNotNull() if lo is None else x >= lo
+        names = {"column_name": F.lit(column), "group_column": F.lit(group or "all")}
+        grp = F.col(group).cast("string") if group else F.lit("all")
+        row = F.struct(*(c.alias(n) for n, c in names.items()), grp.alias("grp"), x.alias("x"))
+        return F.when(inside & (F.lit(True) if hi is None else x <= hi) & grp.isNotNull(), row)
+
+    keys = ["column_name", "group_column", "grp"]
+    values = F.array_compact(F.array(*(value(*density) for density in REPORTED_DENSITIES)))
+    counts = flights.select(F.inline(values)).groupBy(*keys, "x").agg(F.count("*").alias("c"))
+    return distributions.counted_density(cut_lineage(counts), keys)
+
+
 JOINT_HISTOGRAM_SQL = with_current(
     """SELECT CAST(floor(DISTANCE / 100) * 100 AS DOUBLE) AS x_lo, CAST(floor(ARR_DELAY / 10) * 10 AS DOUBLE) AS y_lo,
   COUNT(*) AS flights
@@ -221,3 +275,31 @@ def smoothed_delay_by_hour(spark: SparkSession, data_dir: str, half_width: float
         flights, "UNIQUE_CARRIER", clock.clock_hour("CRS_ARR_TIME"), "ARR_DELAY", list(range(24)), half_width
     )
     return curve.select(F.col("grp").alias("UNIQUE_CARRIER"), "hour", "smoothed")
+
+
+DELAY_EFFECTS = ["UNIQUE_CARRIER", "ORIGIN", "DEST", "DEP_HOUR", "FLIGHT_MONTH"]
+
+
+def adjusted_carrier_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Each carrier's mean arrival delay against the mean of all flights, as it is and allowing for where and when it flies.
+
+    The allowance comes from least squares with one effect for every carrier,
+    origin, destination, departure hour and calendar month.
+    """
+    flights = with_departure_time_features(current_or_load(spark, data_dir, flights))
+    flights = flights.withColumn("FLIGHT_MONTH", F.date_format("FL_DATE", "yyyy-MM"))
+    codes = [F.col(c).cast("string").alias(c) for c in DELAY_EFFECTS]
+    rows = cut_lineage(flights.select("ARR_DELAY", *codes).dropna())
+    schema = "UNIQUE_CARRIER string, flights bigint, raw_difference double, adjusted_difference double"
+    if rows.isEmpty():
+        return spark.createDataFrame([], schema)
+    found = square_sums(rows, "ARR_DELAY", [], DELAY_EFFECTS)
+    sums, n = found.total(), found.total()[0, 0]
+    effects = fit_effects(sums, found.places(DELAY_EFFECTS))
+    carriers = {value: i for i, (name, value) in enumerate(found.columns) if name == "UNIQUE_CARRIER"}
+    average = sum(sums[i, i] * effects[i] for i in carriers.values()) / n
+    result = [
+        (code, int(sums[i, i]), float(sums[i, -1] / sums[i, i] - sums[0, -1] / n), float(effects[i] - average))
+        for code, i in carriers.items()
+    ]
+    return spark.createDataFrame(result, schema)

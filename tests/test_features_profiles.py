@@ -33,6 +33,7 @@ CASES = [
     (pr.skewness_profile, pr.SKEWNESS_PROFILE_SQL),
     (pr.density, pr.DENSITY_SQL),
     (pr.density_by_group, pr.DENSITY_BY_GROUP_SQL),
+    (pr.density_report, pr.DENSITY_REPORT_SQL),
     (pr.joint_histogram, pr.JOINT_HISTOGRAM_SQL),
     (pr.joint_histogram_by_group, pr.JOINT_HISTOGRAM_BY_GROUP_SQL),
     (pr.histogram_by_group, pr.HISTOGRAM_BY_GROUP_SQL),
@@ -101,3 +102,26 @@ def test_density_integrates_to_one_on_wide_limits(spark, sf_small):
     step = rows[1].x - rows[0].x
     area = sum(r.density for r in rows) * step
     assert 0.9 < area < 1.05
+
+
+def test_adjusted_carrier_delay_equals_a_direct_fit(spark, sf_tiny):
+    import numpy as np
+
+    from tarmac.operators.schedule import with_departure_time_features
+    from tarmac.plans.common import load_current_flights
+
+    flights = with_departure_time_features(load_current_flights(spark, sf_tiny)).selectExpr(
+        "ARR_DELAY", "UNIQUE_CARRIER", "ORIGIN", "DEST", "DEP_HOUR", "date_format(FL_DATE, 'yyyy-MM') AS month"
+    )
+    rows = flights.dropna().toPandas()
+    columns = [(c, v) for c in rows.columns[1:] for v in sorted(rows[c].unique())]
+    design = np.column_stack([(rows[c] == v).to_numpy(dtype=float) for c, v in columns])
+    effects = np.linalg.lstsq(design, rows["ARR_DELAY"], rcond=None)[0]
+    effect = {v: e for (c, v), e in zip(columns, effects) if c == "UNIQUE_CARRIER"}
+    average = rows["UNIQUE_CARRIER"].map(effect).mean()
+    found = pr.adjusted_carrier_delay(spark, sf_tiny).collect()
+    assert {r["UNIQUE_CARRIER"]: r["flights"] for r in found} == rows["UNIQUE_CARRIER"].value_counts().to_dict()
+    for row in found:
+        own = rows[rows["UNIQUE_CARRIER"] == row["UNIQUE_CARRIER"]]["ARR_DELAY"].mean()
+        assert row["raw_difference"] == pytest.approx(own - rows["ARR_DELAY"].mean(), abs=1e-6)
+        assert row["adjusted_difference"] == pytest.approx(effect[row["UNIQUE_CARRIER"]] - average, abs=1e-3)

@@ -130,3 +130,26 @@ def test_formula_matches_assembler(spark, sf_tiny):
     a = {tuple(r[:4]): (r.label, tuple(r.features.toArray())) for r in by_list.collect()}
     b = {tuple(r[:4]): (r.label, tuple(r.features.toArray())) for r in by_formula.collect()}
     assert a == b and len(a) > 0
+
+
+def test_first_trees_of_a_forest_score_as_if_alone(spark, sf_tiny):
+    from tarmac.modeling.forest_prefixes import with_prefix_predictions
+
+    rows = m.tuning_rows(spark, sf_tiny)
+    model = m.forest(12, 3).fit(rows)
+    scored = with_prefix_predictions(model, rows, [1, 5, 12]).select("label", "features", "predictions").limit(200).collect()
+    for row in scored:
+        alone = [tree.predict(row["features"]) for tree in model.trees]
+        expected = [alone[0], sum(alone[:5]) / 5, model.predict(row["features"])]
+        assert row["predictions"] == pytest.approx(expected, abs=1e-9)
+
+
+def test_text_columns_are_features_by_default(spark):
+    # Made-up rows for the test: the response follows from the text, and one value occurs once.
+    rows = [(i, "xyz"[i % 3] if i else "rare", float(i % 7), 10.0 * (i % 3) + i % 7, None if i == 5 else "same") for i in range(90)]
+    table = spark.createDataFrame(rows, "FL_NUM long, code string, x double, y double, note string")
+    for name in ("FL_DATE", "UNIQUE_CARRIER", "ORIGIN"):
+        table = table.withColumn(name, F.lit("2003-01-01"))
+    validation = m.cross_validate_regressor(table, m.least_squares(), "y", k=3)
+    errors = [p.filter("code <> 'rare'").agg(F.max(F.abs(F.col("label") - F.col("prediction")))).first()[0] for p in validation.predictions]
+    assert max(errors) < 1e-6 and sum(r.test_rows for r in validation.scores.collect()) == 89
