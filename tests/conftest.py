@@ -13,7 +13,7 @@ import pytest
 
 from tarmac.session import build_session
 
-TABLES = ["ontime", "ontime_lines", "airports", "carriers", "aircraft_legs", "airport_turns"]
+TABLES = ["ontime", "ontime_lines", "airports", "carriers", "aircraft_legs", "airport_turns", "surface_times"]
 
 
 def data_root() -> str:

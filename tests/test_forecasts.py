@@ -94,3 +94,11 @@ def test_yearly_backtest(spark, sf_tiny):
     for row, following in zip(rows, rows[1:]):
         assert row["train_rows"] + row["test_rows"] == following["train_rows"]
     assert all(row["rmse"] < row["baseline_rmse"] for row in rows)
+
+
+def test_model_refresh(spark, sf_tiny):
+    rows = {row["model"]: row for row in fc.model_refresh(spark, sf_tiny).collect()}
+    assert rows.keys() == {"current", "refreshed"} and len({row["test_rows"] for row in rows.values()}) == 1
+    assert rows["refreshed"]["train_rows"] > rows["current"]["train_rows"] > 0
+    best = min(rows, key=lambda name: (rows[name]["rmse"], name))
+    assert [name for name in rows if rows[name]["promoted"]] == [best]
