@@ -1,8 +1,9 @@
 """Line-first cleaning: judge each line, drop the failing ones, then reject documents that lost too much.
 
-A line fails when it is navigation (words split by bars), symbol noise,
-shouting, the same words over and over, boilerplate, or a fragment without
-closing punctuation. A document is rejected when the lines that pass hold less than
+A line fails when it is navigation (a few words between bars), symbol noise,
+shouting, the same words over and over, boilerplate, or one of several menu
+entries in a row. Tables, lists, headings and code look alike in part; they are
+told apart by the lines around them and by their own signs. A document is rejected when the lines that pass hold less than
 ``MIN_KEPT_SHARE`` of its words, or when it fails the document-wide base rule
 (too few words, or too many words in repeated passages).
 
@@ -30,7 +31,18 @@ STRETCH_WORDS = 50
 MIN_KEPT_SHARE = 0.7
 
 SYMBOLS = "#*$%&|<>"
-CLOSING = tuple(".!?:;\"')]}»”…。！？")
+# Marks hung on the end of a word, once emphasis in Markdown is taken off.
+HUNG_MARKS = re.compile(r"(?<=[^\s#*$%&|<>])[#*$%&|<>]{2,}(?=\s|$)")
+EMPHASIS = re.compile(r"(\*{1,3})(?=\S)([^*]+)(?<=\S)\1")
+# What code and commands have, and menus don't.
+CODE = re.compile(r"[=;{}()\[\]\\]|->|\s--?\w")
+TABLE_RULE = re.compile(r"[\s|+:]*-{2,}[\s|+:-]*")
+MENU_ENTRIES = frozenset(
+    "about account archive back blog careers cart categories contact cookies download faq forum help home imprint jobs"
+    " language login logout menu news newsletter next press previous privacy products profile register search services"
+    " share shop sitemap subscribe support tags terms".split()
+)
+MENU_LINES = 3
 # Phrases of page furniture; a short line that holds one is boilerplate.
 BOILERPLATE = re.compile(
     r"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
@@ -61,23 +73,27 @@ def is_repetitive(words: list[str]) -> bool:
     a stretch count where they return word for word.
     """
     n = len(words)
-    if n <= STRETCH_WORDS:
-        return _few_distinct(words)
     stretches = (words[i : i + STRETCH_WORDS] for i in range(0, n, STRETCH_WORDS))
     if sum(len(stretch) for stretch in stretches if _few_distinct(stretch)) * 2 > n:
         return True
     return len(set(words)) * 3 <= n and repeated_words(words) * 2 > n
 
 
+def is_navigation(line: str) -> bool:
+    """Whether a line lists short entries between bars. Some sign of code for every few bars makes it code."""
+    bars, entries = line.count("|"), [entry.split() for entry in line.split("|") if entry.strip()]
+    return bars >= 2 and sum(map(len, entries)) <= 2 * len(entries) and len(CODE.findall(line)) * 5 < bars
+
+
 def line_failure(line: str) -> str | None:
-    """The first rule that a line breaks, or None for a line to keep."""
+    """The first rule that a line breaks by itself, or None for a line to keep."""
     words = line.split()
     n = len(words)
     if n == 0:
         return None
-    if line.count("|") * 5 >= n and line.count("|") >= 2:
+    if is_navigation(line):
         return "navigation"
-    if sum(line.count(c) for c in SYMBOLS) * 2 >= n and n >= 3:
+    if len(HUNG_MARKS.findall(EMPHASIS.sub(r"\2", line))) * 3 >= n:
         return "symbols"
     if n >= 3 and line.isupper() and line.count("!") * 2 >= n:
         return "shouting"
@@ -85,11 +101,50 @@ def line_failure(line: str) -> str | None:
         return "repetition"
     if n <= BOILERPLATE_MAX_WORDS and BOILERPLATE.search(line):
         return "boilerplate"
-    if n <= 3 and not line.rstrip().endswith(CLOSING):
-        return "punctuation"
     return None
 
 
+def table_lines(lines: list[str]) -> set[int]:
+    """Places of lines in tables: neighbours with equally many bars, with a ruled line or bars at their start."""
+    found: set[int] = set()
+    start = 0
+    while start < len(lines):
+        end = start
+        while end < len(lines) and ("|" in lines[end] or TABLE_RULE.fullmatch(lines[end])):
+            end += 1
+        ruled = [bool(TABLE_RULE.fullmatch(line)) for line in lines[start:end]]
+        rows = [line.strip() for line, is_rule in zip(lines[start:end], ruled) if not is_rule]
+        even = len({row.count("|") for row in rows}) == 1
+        if even and len(rows) + sum(ruled) > 1 and (any(ruled) or all(row.startswith("|") for row in rows)):
+            found.update(range(start, end))
+        start = end + 1
+    return found
+
+
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of menu entries, one a line: several short lines in a row, of which a good part are well-known entries."""
+    found: set[int] = set()
+    run: list[int] = []
+    for place, line in enumerate([*lines, "the end of the last run"]):
+        words = line.split()
+        if not words:
+            continue
+        if len(words) <= 3 and all(word.isalpha() for word in words):
+            run.append(place)
+            continue
+        known = sum(not MENU_ENTRIES.isdisjoint(lines[i].lower().split()) for i in run)
+        if len(run) >= MENU_LINES and known >= 2 and known * 3 >= len(run):
+            found.update(run)
+        run = []
+    return found
+
+
+def line_failures(lines: list[str]) -> list[str | None]:
+    """The first rule that each line of a document breaks, or None for those to keep."""
+    tables, menus = table_lines(lines), menu_lines(lines)
+    return [None if i in tables else "menu" if i in menus else line_failure(line) for i, line in enumerate(lines)]
+
+
 def repeated_words(words: list[bytes] | list[str], window: int = WINDOW_WORDS) -> int:
     """Words inside a window of ``window`` words that stands in the text at least twice."""
     if len(words) <= window:
@@ -114,12 +169,12 @@ def judge(text: str | None) -> tuple:
     lines = text.split("\n")
     seen: set[str] = set()
     duplicates, kept_words, kept_lines = 0, 0, []
-    for line in lines:
+    for line, failure in zip(lines, line_failures(lines), strict=True):
         size = len(split_words(line))
         if size:
             duplicates += line in seen
             seen.add(line)
-        if line_failure(line) is None:
+        if failure is None:
             kept_words += size
             kept_lines.append(line)
     repeated = repeated_words(words)

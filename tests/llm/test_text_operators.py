@@ -57,6 +57,51 @@ def test_line_rules_counts_and_verdicts():
     assert line_rules.judge(clean + "\nAll rights reserved.")[8] == clean
 
 
+RECIPE = """Pancakes
+
+Ingredients
+
+- milk
+- 2 eggs
+Flour
+Sugar
+A pinch of salt
+
+## To serve
+
+**Note** serve hot, with **plenty of syrup**
+
+| Size | Time |
+| --- | --- |
+| small | 2 min |
+| large | 4 min |
+
+ name | count
+------+-------
+ a    | 1
+"""
+
+
+def test_code_lists_headings_and_tables_lose_nothing():
+    import heapq
+    import statistics
+
+    sources = [open(module.__file__, encoding="utf-8").read() for module in (heapq, statistics)]
+    shell = "ls -l | sort -k 5 | tail -n 3\nx = a | b | c;\nif (a && b) *p = &x;\nfor (;;) {\n}"
+    for text in (RECIPE, shell, *sources):
+        lines = text.split("\n")
+        failed = [(line, rule) for line, rule in zip(lines, line_rules.line_failures(lines)) if rule]
+        assert failed == []
+
+
+def test_menus_go_and_their_neighbours_stay():
+    text = "Home\nAbout us\nNews\n\nContact\nA day at the sea was all they had wanted.\nHome | News | About us\nNews\nIt rained."
+    lines = text.split("\n")
+    kept = [line for line, rule in zip(lines, line_rules.line_failures(lines)) if not rule and line]
+    assert kept == ["A day at the sea was all they had wanted.", "News", "It rained."]
+    assert line_rules.line_failure("wordy### and&&& noisy$$$ lines") == "symbols"
+
+
 def test_length_alone_does_not_make_a_line_repetitive():
     rng = random.Random(12)
     vocabulary = prose(13, 1500).split()
