@@ -16,6 +16,7 @@ get equal spans, and only the text column is read.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -64,6 +65,8 @@ FEATURES = (
     "stand_in",
 )
 CONTEXT_CHARS = 24
+# Array elements that are folded at a time.
+RUN = 128
 SECRET_WORDS = rf"(?i){SECRET_NAMES}\W*$"
 PERSON_WORDS = r"(?i)(?:ssn|social security|passport|tax id|call|phone|tel|mobile|fax|contact|write to|mail)\W*$"
 
@@ -82,28 +85,60 @@ TRAINING_EXAMPLES = 8000
 TREES, DEPTH = 12, 3
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, though functions over arrays ask for it at every element."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each total so far of an array of whole numbers from 0 up, by ``combine`` (such as a sum).
+
+    Every step of a fold copies the array that it makes, so short runs are
+    folded first, and then their totals. That keeps long texts fast.
+    """
+
+    def scan(items: Column) -> Column:
+        def step(state: Column, item: Column) -> Column:
+            total = combine(state["total"], item)
+            return F.struct(total.alias("total"), F.concat(state["all"], F.array(total)).alias("all"))
+
+        first = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(items, first, step, lambda state: state["all"])
+
+    def joined(runs: Column) -> Column:
+        totals = scan(F.transform(runs, lambda run: F.coalesce(F.get(run, F.size(run) - 1), F.lit(0))))
+        before = F.concat(F.array(F.lit(0)), F.slice(totals, F.lit(1), F.size(runs) - 1))
+        return F.flatten(F.zip_with(runs, before, lambda run, total: F.transform(run, lambda x: combine(total, x))))
+
+    def in_runs(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(values), F.lit(RUN))
+        return F.transform(starts, lambda start: scan(F.slice(values, start + 1, F.lit(RUN))))
+
+    return given(given(values, in_runs), joined)
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Every match with its position, its kind's place among all kinds, and the text before it."""
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(value))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        context = F.right(pair["before"], F.lit(CONTEXT_CHARS))
-        span = F.struct(
-            start.alias("start"),
+
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(
+            (end - F.length(match["value"])).alias("start"),
             F.lit(KINDS.index(kind)).alias("place"),
             end.alias("end"),
             F.lit(kind).alias("kind"),
-            pair["value"].alias("value"),
-            context.alias("before"),
+            match["value"].alias("value"),
+            F.right(match["before"], F.lit(CONTEXT_CHARS)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(before, value, lambda b, v: F.struct(b.alias("before"), v.alias("value")))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    found = F.aggregate(pairs, first, add, lambda state: state["spans"])
+    def located(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda pair: F.length(pair["before"]) + F.length(pair["value"]))
+        return F.zip_with(pairs, running(sizes, lambda a, b: a + b), span)
+
+    def paired(value: Column) -> Column:
+        before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(value))
+        return F.zip_with(before, value, lambda b, v: F.struct(b.alias("before"), v.alias("value")))
+
+    found = given(given(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), paired), located).cast(SPANS)
     return F.when(text.rlike(SIGNS.get(kind, "[0-9]")), found).otherwise(F.array().cast(SPANS))
 
 
@@ -281,6 +316,27 @@ def _uncovered(span: Column, others: Column) -> Column:
     return F.aggregate(F.array_sort(others), first, cut, finish)
 
 
+def _ends_before(spans: Column) -> Column:
+    """Where the spans before each of the sorted spans have all ended."""
+    ends = running(F.transform(spans, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+    return F.concat(F.array(F.lit(0)), ends)
+
+
+def _overlapping(spans: Column) -> Column:
+    """Sorted spans in groups: a span that begins after all before it have ended opens the next group."""
+
+    def first_places(ends: Column) -> Column:
+        opens = F.transform(spans, lambda span, i: F.when((i == 0) | (span["start"] >= ends[i]), i))
+        return F.array_compact(opens)
+
+    def cut(places: Column) -> Column:
+        nexts = F.concat(F.slice(places, F.lit(2), F.size(places)), F.array(F.size(spans)))
+        groups = F.zip_with(places, nexts, lambda place, following: F.slice(spans, place + 1, following - place))
+        return F.when(F.size(places) > 0, groups).otherwise(F.array().cast(f"array<{SPANS}>"))
+
+    return given(given(_ends_before(spans), first_places), cut)
+
+
 def with_spans(docs: DataFrame, model: CandidateModel) -> DataFrame:
     """Each document as a struct ``doc``, with ``formats`` (format spans) and ``spans`` (all spans).
 
@@ -293,13 +349,21 @@ def with_spans(docs: DataFrame, model: CandidateModel) -> DataFrame:
         covered = (F.size(overlapping) > 0) & ~_uncovered(span, overlapping).rlike(TELLING)
         return F.when(covered, spans).otherwise(F.concat(spans, F.array(span)))
 
+    def settle(group: Column) -> Column:
+        def of_kind(kind: str) -> Column:
+            return F.filter(group, lambda span: span["kind"] == kind)
+
+        formats, candidates = (F.concat(*map(of_kind, kinds)) for kinds in (FORMATS, CANDIDATES))
+        return F.when(F.size(group) == 1, group).otherwise(F.aggregate(candidates, formats, add))
+
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
         F.struct("*").alias("doc"),
         format_spans(text).alias("formats"),
         F.filter(candidate_spans(text), model.accepts).alias("accepted"),
     )
-    spans = F.array_sort(F.aggregate("accepted", F.col("formats"), add))
+    found = found.select("doc", "formats", F.array_sort(F.concat("formats", "accepted")).alias("all"))
+    spans = given(F.col("all"), lambda found: F.array_sort(F.flatten(F.transform(_overlapping(found), settle))))
     return found.select("doc", "formats", spans.alias("spans"))
 
 
@@ -311,18 +375,20 @@ def span_list(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; where spans overlap, the first kind shows."""
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, mark)).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    def without(wide: Column, ends: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        def piece(span: Column, i: Column) -> Column:
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= ends[i], F.concat(part(ends[i], span["start"]), mark)).otherwise("")
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+        rest = part(ends[F.size(ends) - 1], (F.octet_length(wide) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, first, add, finish)).otherwise(text)
+    # With four bytes for every character, a part of the text is found without reading all before it.
+    found = given(F.encode(text, "UTF-32"), lambda wide: given(_ends_before(spans), lambda ends: without(wide, ends)))
+    return F.when(F.size(spans) > 0, found).otherwise(text)
 
 
 def redact(docs: DataFrame, model: CandidateModel) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -192,6 +193,50 @@ def test_private_spans_and_redaction(spark):
     assert [r.text for r in redacted[1:]] == [None, "", "Nothing here, version 2.0."]
 
 
+def test_time_of_private_spans_grows_with_their_number(spark):
+    # Made-up contact lists: every line has an address and a number.
+    model = private_data.fit_candidates(private_data.training_texts(spark, 1500))
+
+    def seconds(lines: int) -> float:
+        text = "\n".join(f"Zoë {i}: user{i}@mail.example.com, 10.0.{i % 256}.1" for i in range(lines))
+        docs = make_docs(spark, [text]).persist()
+        docs.count()
+        start = time.perf_counter()
+        redacted = private_data.redact(docs, model).first()["text"]
+        assert redacted == "\n".join(f"Zoë {i}: [EMAIL], [IP]" for i in range(lines))
+        return time.perf_counter() - start
+
+    seconds(500)
+    few, many = seconds(8_000), seconds(32_000)
+    assert many < 8 * few
+
+
+def plain_formats(text: str) -> list[tuple[int, int, str]]:
+    """Matches of the four formats that pass their checks, one after the other."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub(r"\D", "", m)) <= 15),
+    }
+    found = [(m.start(), i, m.end(), kind) for i, (kind, (p, ok)) in enumerate(patterns.items()) for m in re.finditer(p, text) if ok(m[0])]
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+def test_formats_equal_plain_search(spark):
+    # Random strings of the characters that the formats are made of.
+    rng = random.Random(8)
+    parts = ["@", ".", "+1", " ", "-", "a.b", "12", "255", "0", "4111111111111111", "é", "(", "x@y.z", "10.0.0.1"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([5, 40, 300]))) for _ in range(300)]
+    docs = make_docs(spark, texts)
+    rows = docs.select("doc_id", private_data.format_spans(F.col("text")).alias("spans")).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        assert [(s["start"], s["end"], s["kind"]) for s in row["spans"]] == plain_formats(text)
+
+
 def test_secret_around_a_card_number_is_redacted_whole(spark):
     # The token and the address are made up; the token's run of digits passes the check of a card number.
     text = "password=ab12cd4111111111111111ef56ab78cd90ef, or write to jo@mail.example.com."
