@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 24
-# Training data: at most this many texts of each language, and of each text this many windows.
-TEXTS_PER_LANGUAGE = 1500
+# Training data: at most this many texts of each language, and of each text this many windows. Up to 1000 texts,
+# Spark drops the rest before it shuffles them.
+TEXTS_PER_LANGUAGE = 1000
 WINDOWS_PER_TEXT = 4
 EPOCHS, BATCH, STEP = 6, 64, 0.01
 # Windows looked at together, so that their responses stay in the cache.
