@@ -135,8 +135,9 @@ def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(rows: DataFrame) -> QuadraticDiscriminant:
     """Fit on columns ``statistics`` and ``label`` (0 or 1), over all rows.
 
-    Each partition sends one row of sums per class to the driver. Raises
-    ValueError unless both classes have rows.
+    Each partition sends one row of sums per class to the driver. Unless both
+    classes have rows, every text scores alike: high with class 1 only, low
+    with class 0 only, and 0.5 without any rows.
     """
     k = len(FEATURES)
     partial = rows.filter("label in (0, 1)").mapInPandas(_moments, "label int, totals array<double>")
@@ -146,7 +147,8 @@ def fit(rows: DataFrame) -> QuadraticDiscriminant:
         totals[row["label"], row["pos"]] = row["total"]
     counts = totals[:, 0]
     if counts.min() < 1:
-        raise ValueError("the fit needs labelled rows of both classes")
+        shares = (counts + 1) / (counts.sum() + 2)
+        return QuadraticDiscriminant(np.zeros((2, k)), np.zeros((2, k, k)), np.log(shares))
     means = totals[:, 1 : k + 1] / counts[:, None]
     spreads = totals[:, k + 1 :].reshape(2, k, k) / counts[:, None, None] - means[:, :, None] * means[:, None, :]
     pooled = np.tensordot(counts / counts.sum(), spreads, axes=1)

@@ -134,8 +134,6 @@ def test_quality_model_separates_held_out_noise(spark):
     held = rows.filter("doc_id % 5 = 0").withColumn("score", quality_model.scores(model, "statistics"))
     assert held.filter((F.col("score") >= 0.3) != (F.col("label") == 1)).count() == 0
     assert len(quality_model.text_statistics(None)) == len(quality_model.FEATURES)
-    with pytest.raises(ValueError):
-        quality_model.fit(rows.filter("label = 1"))
 
 
 def test_piece_codec_round_trip_and_parity():
@@ -410,3 +408,11 @@ def test_every_license_of_a_line_is_found():
     }
     for text, labels in texts.items():
         assert license_scan.scan(text, license_index(), license_scan.PHRASES)[5] == labels
+
+
+def test_quality_without_rows_of_both_classes(spark):
+    texts = make_docs(spark, [prose(1, 50), None, ""]).select(quality_model.statistics("text").alias("statistics")).persist()
+    for labelled, inside in ((texts.limit(0), (0.5, 0.5)), (texts, (0.5001, 1.0))):
+        model = quality_model.fit(labelled.withColumn("label", F.lit(1)))
+        scores = {row[0] for row in texts.select(quality_model.scores(model, "statistics")).collect()}
+        assert len(scores) == 1 and inside[0] <= scores.pop() <= inside[1]
