@@ -160,6 +160,47 @@ def test_vector_search_is_exact_with_ties_and_unusable_vectors(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_keeps_to_vectors_of_one_dimension(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOT_VECTORS", 50)
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 30)
+    rng = np.random.default_rng(8)
+    rows = [(i, (rng.normal(size=5 if i % 3 else 9) * rng.choice([1e-3, 1, 1e3])).tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # An own column of a name that the search uses inside doesn't matter.
+    table = table.withColumn("dimension", F.lit("x")).withColumn("score", F.lit(None))
+    found = vector_search.nearest(table, F.col("vec_id") % 2 == 0, k=4).collect()
+    got = {}
+    for row in sorted(found, key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(row.query_id, []).append(row.vec_id)
+    assert len(got) == 300
+    for query, ids in got.items():
+        others = [i for i, v in rows if len(v) == len(rows[query][1]) and i != query]
+        assert ids == sorted(others, key=lambda i: (-np.dot(rows[i][1], rows[query][1]), i))[:4]
+
+
+def test_vantage_trees_leave_out_most_of_clustered_vectors():
+    rng = np.random.default_rng(9)
+    vectors = np.repeat(rng.normal(size=(40, 32)), 100, axis=0) + 0.15 * rng.normal(size=(4000, 32))
+    queries = np.arange(0, 4000, 20)
+
+    def searched(vectors, pruning):
+        """Recall of the ten nearest, and the share of pairs compared for it."""
+        scores = vectors[queries] @ vectors.T
+        scores[np.arange(len(queries)), queries] = -np.inf
+        expected = np.argsort(-scores, axis=1)[:, :10]
+        tree = vector_search.VantageTree(np.arange(4000), vectors, np.linalg.norm(vectors, axis=1).max())
+        found, _ = tree.search(queries, vectors[queries], 10, pruning)
+        recall = np.mean([len(set(a) & set(b)) / 10 for a, b in zip(found, expected, strict=True)])
+        return recall, tree.compared / scores.size
+
+    recall, compared = searched(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 1.0)
+    assert recall == 1 and compared < 0.35
+    # Lengths that differ blur the clusters: exact search compares more, and a smaller factor costs some recall.
+    exact, relaxed = searched(vectors, 1.0), searched(vectors, 0.8)
+    assert exact[0] == 1 and 0.9 <= relaxed[0] < 1 and relaxed[1] < exact[1]
+
+
 def test_source_targets_share_what_small_sources_cannot_give(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 500), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
