@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -349,8 +350,8 @@ def test_one_row_stays_of_repeated_ids(spark):
     assert rows == docs.filter("doc_id < 3").orderBy("doc_id").collect()
 
 
-def test_repeated_passages_match_brute_force(spark, odd_texts):
-    texts = [*odd_texts, "ab" * 200, "x" + "ab" * 130, prose(1, 200)[37:300] + prose(8, 50)]
+def left_without_repeats(texts):
+    """By brute force: bytes, removed bytes, removed runs, hash and bytes left of each text."""
     seen, rows = set(), []
     for text in texts:
         raw = (text or "").encode()
@@ -361,8 +362,37 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
             seen.add(raw[i : i + 100])
         kept = bytes(b for i, b in enumerate(raw) if i not in gone)
         rows.append((len(raw), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest(), kept))
+    return rows
+
+
+def test_repeated_passages_match_brute_force(spark, odd_texts):
+    line = prose(21, 30)
+    texts = [*odd_texts, "ab" * 200, "x" + "ab" * 130, prose(1, 200)[37:300] + prose(8, 50)]
+    texts += [f"{prose(100 + i, 20)} {line} {prose(200 + i, i % 3)}" for i in range(60)] + [line] * 20
+    docs = make_docs(spark, texts).withColumns({"name": F.lit("x"), "place": F.lit(1), "is_copy": F.lit(None)})
+    got = repeated_passages.without_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in got] == left_without_repeats(texts)
+    assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_across_slices_of_long_texts(spark):
+    edge = repeated_passages.SLICE
+    text = random.Random(5).randbytes(edge).hex()[: edge + 5000]
+    copied = text[edge - 300 : edge + 300]
+    texts = [text, "z" + copied, text[: edge - 50] + copied[:120] + text[edge - 200 :]]
     got = repeated_passages.without_repeats(make_docs(spark, texts)).orderBy("doc_id").collect()
-    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in got] == rows
+    expected = left_without_repeats(texts)
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got] == [row[:4] for row in expected]
+
+
+def test_repeated_passages_take_little_memory_for_a_long_text():
+    raw = np.frombuffer(random.Random(6).randbytes(16_000_000), dtype=np.uint8)
+    tracemalloc.start()
+    places = np.concatenate([part[1] for part in repeated_passages._anchors(1, raw)])
+    found = sum(len(part[1]) for part in repeated_passages._passages(1, raw, places))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(raw) - repeated_passages.LENGTH + 1 and peak < 250e6
 
 
 def test_url_rules_agree_with_running_every_rule(spark):
