@@ -112,8 +112,8 @@ def slices(raw: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
 def marked_copies(rows: Iterator[tuple[np.ndarray, ...]], columns: list[str]) -> Iterator[pd.DataFrame]:
     """Frames of ``doc_id``, ``place`` and names, where ``is_copy`` marks strings that a task has met at an earlier place.
 
-    Marked rows need no comparison with other tasks' rows. Their first name is
-    replaced by one of their own, which deals them evenly. Strings found twice in one
+    Marked rows need no comparison with other tasks' rows. Their document's id takes
+    the place of the first name, which deals them evenly, and zeros that of the others. Strings found twice in one
     frame are remembered for the next, so frequent ones are sent on once a task.
     """
     known = [np.zeros(0, dtype=t) for t in (np.int64, np.int32, *[np.uint64] * (len(columns) - 2))]
@@ -132,7 +132,8 @@ def marked_copies(rows: Iterator[tuple[np.ndarray, ...]], columns: list[str]) ->
         frequent = order[:-1][same & ~is_copy[order[:-1]]]
         known = [v[frequent] for v in values]
         new, is_copy = [v[n_known:] for v in values], is_copy[n_known:]
-        new[2] = np.where(is_copy, _pair(new[0].view(np.uint64), new[1].astype(np.uint64)), new[2])
+        new[2] = np.where(is_copy, new[0].view(np.uint64), new[2])
+        new[3:] = (np.where(is_copy, np.uint64(0), v) for v in new[3:])
         names = [v.view(np.int64) for v in new[2:]]
         return pd.DataFrame(dict(zip(columns, [*new[:2], *names], strict=True)) | {"is_copy": is_copy})
 
