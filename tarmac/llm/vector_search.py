@@ -159,11 +159,6 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _norm(vector: Column) -> Column:
-    largest = F.array_max(F.transform(vector, F.abs))
-    return largest * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest)))
-
-
 @dataclass(frozen=True)
 class Pivots:
     """The pivots of one dimension, as ``points``, and the range of angles at which each one's vectors lie."""
@@ -176,7 +171,9 @@ class Pivots:
 
 def drawn_pivots(found: DataFrame) -> dict[int, Pivots]:
     """Pivots for each dimension, drawn by hashes of the ids from all its vectors."""
-    sizes = found.groupBy("dimension").agg(F.count("*").alias("n"), F.max(_norm(F.col("vector"))).alias("norm"))
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("largest")) * (x / F.col("largest")))
+    norm = F.max(F.col("largest") * F.sqrt(square)).alias("norm")
+    sizes = found.groupBy("dimension").agg(F.count("*").alias("n"), norm)
     sizes = sizes.withColumn("pivots", F.least(F.ceil(F.col("n") / PIVOT_VECTORS), F.lit(MAX_PIVOTS)))
     slot = F.pmod(F.xxhash64("vec_id"), "pivots").alias("slot")
     drawn = found.join(F.broadcast(sizes), "dimension").groupBy("dimension", "norm", slot)
@@ -258,7 +255,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, pruning: float =
     block of queries, both of bounded size.
     """
     found = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    found = stored(found.filter(usable(F.col("vector"))).withColumn("dimension", F.size("vector")), "vectors")
+    found = found.filter(usable(F.col("vector"))).withColumn("dimension", F.size("vector"))
+    found = stored(found.withColumn("largest", F.array_max(F.transform("vector", F.abs))), "vectors")
     pivots = drawn_pivots(found)
     if not pivots:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
