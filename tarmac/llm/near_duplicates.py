@@ -10,7 +10,9 @@ Buckets can be very large, so pairs are not listed. First every document is
 paired with one centre of its bucket, and confirmed pairs are joined to
 components. Most buckets then lie in one component and are done; in the others,
 only documents outside the bucket's largest component are compared with the
-rest. No link between buckets' documents is lost that way.
+rest. Where these are many, as among pages with a common template, documents
+are compared only if they share one of their rarest shingles. No link between
+buckets' documents is lost that way.
 
 Before full sets are compared, signatures are: bits of the minima, and the
 set's parity bitmap, in which every shingle flips one bit. Two bitmaps never
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
+from tarmac.llm.rare_shingles import possible_pairs
 from tarmac.llm.tables import stored
 
 SIMILARITY_PERCENT = 80
@@ -39,6 +42,8 @@ SKETCH_BITS = 256
 MAX_SKETCH_DIFFERENCE = 57
 PARITY_BITS = 1024
 SLICE_CHARS = 4_000_000
+# With more documents outside its largest component, a bucket's pairs come from rare shingles.
+CROWD = 32
 
 SKETCH = "n_shingles long, set_key array<long>, bands array<long>, bits array<long>, parity array<long>"
 
@@ -154,6 +159,13 @@ def _alike(left: str, right: str) -> Column:
     return near & (few <= (100 - SIMILARITY_PERCENT) * total)
 
 
+def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose signatures are near enough."""
+    joined = pairs.join(signatures.alias("l"), F.col("a") == F.col("l.doc_id"))
+    joined = joined.join(signatures.alias("r"), F.col("b") == F.col("r.doc_id"))
+    return joined.filter(_alike("l", "r")).select("a", "b")
+
+
 def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that a document is linked to, itself included."""
     docs = docs.select("doc_id", "text")
@@ -171,9 +183,7 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
 
     ends = (F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
     stars = members.filter("doc_id <> centre").select(*ends).distinct()
-    near = stars.join(signatures.alias("l"), F.col("a") == F.col("l.doc_id"))
-    near = near.join(signatures.alias("r"), F.col("b") == F.col("r.doc_id"))
-    links = _confirmed(stored(near.filter(_alike("l", "r")).select("a", "b"), "star-pairs"), docs, words)
+    links = _confirmed(stored(_likely(stars, signatures), "star-pairs"), docs, words)
     links = stored(links, "star-links")
     components = connected_components(links)
 
@@ -181,14 +191,21 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     placed = members.join(components, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    open_ = placed.join(largest.filter("parts > 1").drop("parts"), "bucket").join(signatures, "doc_id")
-    open_ = stored(open_, "open-buckets")
+    largest = F.max(F.struct("n", "component")).alias("largest")
+    mixed = sizes.groupBy("bucket").agg(largest, F.sum("n").alias("n")).filter("n > largest.n")
+    mixed = mixed.select("bucket", F.col("largest.component").alias("main"), (F.col("n") - F.col("largest.n") > CROWD).alias("crowded"))
+    placed = stored(placed.join(mixed, "bucket"), "open-buckets")
+    open_ = placed.filter("not crowded").join(signatures, "doc_id")
     left, right = open_.filter("component <> main").alias("l"), open_.alias("r")
     apart = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component"))
     once = (F.col("r.component") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id"))
     pairs = left.join(right, apart & once & _alike("l", "r"))
-    pairs = pairs.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+    pairs = pairs.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+
+    crowded = placed.filter("crowded").select("doc_id", "component").distinct()
+    sets = docs.join(crowded, "doc_id").select("doc_id", "component", _shingles("text", words).alias("shingles"))
+    rare = possible_pairs(stored(sets, "crowded-sets"), SIMILARITY_PERCENT)
+    pairs = pairs.unionByName(_likely(rare, signatures)).distinct()
     more = _confirmed(stored(pairs, "open-pairs"), docs, words)
     components = connected_components(stored(links.unionByName(more), "links"))
 

@@ -21,6 +21,7 @@ from tarmac.llm import (
     piece_codec,
     private_data,
     quality_model,
+    rare_shingles,
     repeated_passages,
     source_mix,
     url_rules,
@@ -325,9 +326,21 @@ def edited_copies(n: int) -> list[str]:
     return [" ".join(f"w{i}x{at}" if rng.random() < 0.025 else word for at, word in enumerate(base)) for i in range(n)]
 
 
-@pytest.mark.parametrize("case", ["odd", "edited copies"])
+def templated_pages(n: int) -> list[str]:
+    """Pages with a common frame of 150 words and 50 words of their own; every tenth is a near copy of the one before."""
+    frame = prose(8, 150)
+    own = [prose(1000 + i - (i % 10 == 9), 50 - (i % 10 == 9)) for i in range(n)]
+    return [f"{frame}\n{text}" for text in own]
+
+
+@pytest.mark.parametrize("case", ["odd", "edited copies", "templated pages", "copies of two pages"])
 def test_near_duplicates_match_brute_force(spark, odd_texts, case):
-    texts = odd_texts if case == "odd" else edited_copies(150)
+    texts = {
+        "odd": odd_texts,
+        "edited copies": edited_copies(150),
+        "templated pages": templated_pages(200),
+        "copies of two pages": [f"{prose(8, 150)} {prose(9 + i % 2, 30)} {prose(20 + i, 5)}" for i in range(120)],
+    }[case]
 
     def shingles(text):
         words = (text or "").encode().lower().split()
@@ -344,6 +357,16 @@ def test_near_duplicates_match_brute_force(spark, odd_texts, case):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), e) for s, e in zip(sets, expected, strict=True)]
 
 
+def test_pairs_grow_with_the_pages_of_a_template(spark):
+    def count(n):
+        rows = [(i, i, np.unique(s.view(np.int64)).tolist()) for i, s in enumerate(near_duplicates.shingle_sets(templated_pages(n), 5))]
+        sets = spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>")
+        return rare_shingles.possible_pairs(sets, 80).count()
+
+    assert 20 <= count(200) <= 40
+    assert 80 <= count(800) <= 160
+
+
 def test_one_row_stays_of_repeated_ids(spark):
     docs = make_docs(spark, [prose(18, 50), prose(19, 50), None, prose(18, 50)])
     rows = near_duplicates.one_of_each(docs.unionByName(docs)).orderBy("doc_id").collect()
