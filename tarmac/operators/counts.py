@@ -8,7 +8,7 @@ whose number is bounded by a dimension's cardinality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import COUNT_DIMENSIONS
@@ -60,20 +60,24 @@ def top_share(
 
 
 def group_size_summary(flights: DataFrame) -> DataFrame:
-    """Mean and median number of flights per airport, as origin and as destination."""
-
-    def side(name: str, key: str) -> DataFrame:
-        return (
-            count_by(flights, key)
-            .agg(
-                F.count(F.lit(1)).alias("airports"),
-                F.avg("flights").alias("mean_flights"),
-                F.median("flights").cast("double").alias("median_flights"),
-            )
-            .select(F.lit(name).alias("side"), "airports", "mean_flights", "median_flights")
+    """Mean and median number of flights per airport, as origin and as destination.
+
+    Both sides come from one pass over the flights.
+    """
+    sides = {"origin": "ORIGIN", "dest": "DEST"}
+    ends = F.array(*[F.struct(F.lit(side).alias("side"), F.col(key).alias("airport")) for side, key in sides.items()])
+    counts = count_by(flights.select(F.inline(ends)), "side", "airport")
+
+    def summary(side: str) -> Column:
+        n = F.when(F.col("side") == side, F.col("flights"))
+        return F.struct(
+            F.lit(side).alias("side"),
+            F.count(n).alias("airports"),
+            F.avg(n).alias("mean_flights"),
+            F.median(n).cast("double").alias("median_flights"),
         )
 
-    return side("origin", "ORIGIN").unionByName(side("dest", "DEST"))
+    return counts.agg(F.array(*map(summary, sides)).alias("sides")).select(F.inline("sides"))
 
 
 def departure_status_shares(flights: DataFrame) -> DataFrame:

@@ -44,9 +44,10 @@ def busiest(flights: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def spread_stats(flights: DataFrame, key: str, value: str = "DEP_DELAY_NEW") -> DataFrame:
-    """Count, mean, median, sample sd and standard error (sd / sqrt(n)) per key."""
+    """Flights per key, and count, mean, median, sample sd and standard error (sd / sqrt(n)) of a measure."""
     x = F.col(value)
     stats = flights.groupBy(key).agg(
+        F.count(F.lit(1)).alias("flights"),
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.median(x).cast("double").alias("median"),
@@ -56,13 +57,15 @@ def spread_stats(flights: DataFrame, key: str, value: str = "DEP_DELAY_NEW") ->
 
 
 def origin_delay_stats(flights: DataFrame, hubs: list[str] | None = None, top: int = 10) -> DataFrame:
-    """Delay spread for hub origins: a given list, or the ``top`` busiest origins."""
+    """Delay spread for hub origins: a given list, or the ``top`` busiest origins, equal ones by code.
+
+    The busiest are picked from the finished figures, so the flights are read once.
+    """
     if hubs is None:
-        chosen = busiest(flights, "ORIGIN", top).select("ORIGIN")
-        subset = flights.join(F.broadcast(chosen), on="ORIGIN", how="left_semi")
+        stats = spread_stats(flights, "ORIGIN").orderBy(F.col("flights").desc(), "ORIGIN").limit(top)
     else:
-        subset = flights.filter(F.col("ORIGIN").isin(hubs))
-    return spread_stats(subset, "ORIGIN").select("ORIGIN", "n", "mean", "median", "sd", "se")
+        stats = spread_stats(flights.filter(F.col("ORIGIN").isin(hubs)), "ORIGIN")
+    return stats.select("ORIGIN", "n", "mean", "median", "sd", "se")
 
 
 def worst_with_ties(flights: DataFrame, key: str = "ORIGIN", value: str = "DEP_DELAY_NEW", top: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from tarmac.operators.sampling import FOLD_SEED, SAMPLE_SEED, SPLIT_SEED
 from tarmac.operators.schedule import with_departure_time_features
 from tarmac.plans.common import load_current_flights, with_current
 from tarmac.schema import FLIGHT_KEY, ONTIME_FIELDS
+from tarmac.session import cut_lineage
 from tarmac.sources.tables import read_ontime
 
 KEY_SQL = ", ".join(FLIGHT_KEY)
@@ -199,10 +200,13 @@ def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def impute_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operated flights with missing departure delay and scheduled time filled by their means."""
-    operated = load_current_flights(spark, data_dir).filter((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
+    """Operated flights with missing departure delay and scheduled time filled by their means.
+
+    The flights are kept between fitting the means and filling them in, so deliveries are merged once.
+    """
     cols = ["DEP_DELAY", "CRS_ELAPSED_TIME"]
-    return impute_means(operated, cols).select(*FLIGHT_KEY, *cols, *[f"{c}_IMPUTED" for c in cols])
+    operated = load_current_flights(spark, data_dir).filter((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
+    return impute_means(cut_lineage(operated.select(*FLIGHT_KEY, *cols)), cols)
 
 
 TRIM_OUTLIERS_IQR_SQL = with_current(f"SELECT {KEY_SQL}, ARR_DELAY FROM current WHERE ARR_DELAY < 39")
