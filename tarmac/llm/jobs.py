@@ -40,8 +40,8 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
-    pages = read_table(spark, data_dir, "pages")
-    return pages.select("page_id", url_rules.judged_urls(pages).alias("v")).select("page_id", "v.*")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judged_urls(pages, url_rules.rule_table(spark)).select("row.page_id", "host", "path", "rule", "pattern", "verdict")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,34 @@
 """URL filtering by pattern rules that are fetched through their rarest literal token.
 
-Each rule names a verdict and a regular expression over host and path, with
-the literal tokens that any match must hold. A rule is filed under the one
-of its tokens that the fewest URLs hold. A URL's own tokens then fetch the few
-rules that could match, and only those run their expression, so the cost of a
-URL does not grow with the number of rules.
+Rules are a table: a verdict and a regular expression over host and path, with
+the literal tokens that any match must hold. A rule is filed under the one of
+its tokens that the fewest URLs hold. A join on the URLs' own tokens then
+fetches the few rules that could match, and only those run their expression,
+so the cost of a URL does not grow with the number of rules.
 
 The longest matching site rule decides; its host fits in any case, its path as
-written. Without one, any matching block
-pattern blocks, and everything else is allowed. A null URL, or one without
-``://``, has an empty host and path, matches no rule and is allowed. Repeated rows are judged alike, and only the
-URL column is read.
+written. Without one, any matching block pattern blocks, and everything else is
+allowed. A null URL, or one without ``://``, has an empty host and path. Rows
+with equal URLs are judged once and alike. A rule without a token is tried on
+every URL, and without rules every URL is allowed.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
+from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import lower_ascii, result_frame
+from tarmac.llm.tables import lower_ascii
 
-TOKEN = re.compile(r"[a-z0-9]+")
-RESULT = "host string, path string, rule string, pattern string, verdict string"
+# Tokens are runs of letters, digits and any character beyond ASCII, after A-Z became a-z.
+BETWEEN_TOKENS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+RULES = "name string, verdict string, tokens array<string>, pattern string, is_site boolean"
 
 # Site rules: verdict, then host and path start.
 SITE_RULES = [
@@ -71,7 +72,8 @@ def site_rule(verdict: str, site: str) -> Rule:
     The path's last token may go on in the URL, so only the host's tokens are certain.
     """
     host = site.partition("/")[0]
-    return Rule(site, verdict, tuple(TOKEN.findall(host)), rf"^(?:[^/]*\.)?{re.escape(site)}", True)
+    tokens = tuple(filter(None, re.split(BETWEEN_TOKENS, lower(host))))
+    return Rule(site, verdict, tokens, rf"^(?:[^/]*\.)?{re.escape(site)}", True)
 
 
 def default_rules() -> list[Rule]:
@@ -84,63 +86,56 @@ def lower(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def host_and_path(url: str | None) -> tuple[str, str]:
+def rule_table(spark: SparkSession, rules: Iterable[Rule] | None = None) -> DataFrame:
+    """Rules as a table; the default ones when none are given."""
+    return spark.createDataFrame([astuple(rule) for rule in (default_rules() if rules is None else rules)], RULES)
+
+
+def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case, and the path without query and fragment; both empty without ``://``."""
-    rest = re.split(r"[?#]", (url or "").partition("://")[2], maxsplit=1)[0]
-    host, slash, path = rest.partition("/")
-    return lower(host), slash + path
-
-
-def url_tokens(url: Column | str) -> Column:
-    """The distinct lower-case letter and digit runs of a URL."""
-    return F.array_distinct(F.split(lower_ascii(F.coalesce(url, F.lit(""))), "[^a-z0-9]+"))
-
-
-def token_counts(urls: DataFrame, rules: Iterable[Rule], column: str = "url") -> dict[str, int]:
-    """How many URLs hold each token of the rules; as many entries as the rules have tokens at most."""
-    wanted = sorted({token for rule in rules for token in rule.tokens})
-    held = F.array_intersect(url_tokens(F.col(column)), F.array(*map(F.lit, wanted)))
-    rows = urls.select(F.explode(held).alias("token")).groupBy("token").count().collect()
-    return {row["token"]: row["count"] for row in rows}
-
-
-class RuleIndex:
-    """Rules filed under their rarest token."""
-
-    def __init__(self, rules: Iterable[Rule], counts: dict[str, int]):
-        self.by_token = defaultdict(list)
-        for rule in rules:
-            rarest = min(rule.tokens, key=lambda token: (counts.get(token, 0), token))
-            self.by_token[rarest].append((rule, re.compile(rule.pattern, re.DOTALL)))
-
-    def judge(self, url: str | None) -> tuple[str, str, str | None, str | None, str]:
-        """Host, path, the deciding site rule, the first matching block pattern, and the verdict."""
-        host, path = host_and_path(url)
-        site, pattern = None, None
-        for token in self.by_token.keys() & TOKEN.findall(host + lower(path)):
-            for rule, expression in self.by_token[token]:
-                if not expression.search(host + path):
-                    continue
-                if not rule.is_site:
-                    pattern = min(pattern or rule.name, rule.name)
-                elif site is None or (len(rule.name), rule.name) > (len(site.name), site.name):
-                    site = rule
-        if site:
-            return host, path, site.name, pattern, site.verdict
-        return host, path, None, pattern, "block" if pattern else "allow"
-
-
-def judged_urls(urls: DataFrame, rules: list[Rule] | None = None, column: str = "url") -> Column:
-    """Struct of ``host``, ``path``, ``rule``, ``pattern`` and ``verdict`` for each URL of a table.
-
-    Counts the rules' tokens over the whole table first.
-    """
-    rules = default_rules() if rules is None else rules
-    index = (rules, token_counts(urls, rules, column))
+    parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+    host, path = (F.coalesce(F.regexp_extract(url, parts, i), F.lit("")) for i in (1, 2))
+    return lower_ascii(host), path
+
+
+def tokens_of(site: Column | str) -> Column:
+    """The distinct tokens of a host and path, and the empty one, which every URL has."""
+    return F.array_distinct(F.concat(F.split(lower_ascii(site), BETWEEN_TOKENS), F.array(F.lit(""))))
+
+
+def filed_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules with the ``token`` that each is filed under: the one that comes least often in ``tokens``."""
+    options = rules.withColumn("token", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))))
+    counts = tokens.join(options.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "token")
+    keys = ["name", "verdict", "pattern", "is_site"]
+    return options.join(counts, "token", "left").groupBy(*keys).agg(F.min_by("token", rarity).alias("token"))
+
+
+@lru_cache(maxsize=100_000)
+def _compiled(pattern: str) -> re.Pattern:
+    return re.compile(pattern, re.DOTALL)
+
+
+def _found(site: Column | str, pattern: Column | str) -> Column:
+    """Whether each row's own expression matches its host and path."""
+
+    def search(sites: pd.Series, patterns: pd.Series) -> pd.Series:
+        return pd.Series([_compiled(p).search(s) is not None for s, p in zip(sites, patterns, strict=True)], dtype=bool)
+
+    return F.pandas_udf(search, "boolean")(site, pattern)
 
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        filed = RuleIndex(*index)
-        for batch in batches:
-            yield result_frame(map(filed.judge, batch), RESULT)
 
-    return F.pandas_udf(judge, RESULT).asNondeterministic()(F.col(column))
+def judged_urls(urls: DataFrame, rules: DataFrame, column: str = "url") -> DataFrame:
+    """Each row of ``urls`` as struct ``row``, with ``host``, ``path``, ``rule``, ``pattern`` and ``verdict`` of its URL."""
+    host, path = host_and_path(F.col(column))
+    rows = urls.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    rows = rows.withColumn("site", F.concat("host", "path"))
+    tokens = rows.select("site").distinct().select("site", F.explode(tokens_of("site")).alias("token"))
+    fits = tokens.join(filed_rules(tokens, rules), "token").filter(_found("site", "pattern"))
+    longest = F.max(F.when(F.col("is_site"), F.struct(F.length("name").alias("length"), "name", "verdict")))
+    first = F.min(F.when(~F.col("is_site"), F.col("name")))
+    decided = fits.groupBy("site").agg(longest.alias("best"), first.alias("pattern"))
+    otherwise = F.when(F.col("pattern").isNotNull(), "block").otherwise("allow")
+    verdict = F.coalesce("best.verdict", otherwise).alias("verdict")
+    return rows.join(decided, "site", "left").select("row", "host", "path", F.col("best.name").alias("rule"), "pattern", verdict)

@@ -418,26 +418,42 @@ def test_repeated_passages_take_little_memory_for_a_long_text():
     assert found == len(raw) - repeated_passages.LENGTH + 1 and peak < 250e6
 
 
+def judged(spark, urls, rules=None):
+    """Each URL's verdict row, in order; the table has columns named like results."""
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, host string")
+    rows = url_rules.judged_urls(pages, url_rules.rule_table(spark, rules)).orderBy("row.page_id").collect()
+    assert [(r.row.page_id, r.row.url, r.row.host) for r in rows] == [(i, u, "own") for i, u in enumerate(urls)]
+    return rows
+
+
 def test_url_rules_agree_with_running_every_rule(spark):
     urls = [
         "http://a.example.net/en/1", "https://EXAMPLE.net/de/1", "http://x.net", "http://b.example.com/de/?q=http://c.net/",
         "ftp://b.org/fr/x#y", "http://casino.example.com/", "no scheme.net/", None, "http://notnet/", "http://a.com/x?u=http://b.net/",
+        "http://a.example.net/en/1",
     ]
-    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
-    rows = pages.select("page_id", url_rules.judged_urls(pages).alias("v")).orderBy("page_id").select("v.*").collect()
-    assert [r.rule for r in rows] == ["example.net/en/", "net/", None, "example.com/de/", "org/fr/", None, None, None, None, None]
-    assert [r.verdict for r in rows] == ["allow", "block", "allow", "block", "allow", "block"] + ["allow"] * 4
-    for url, row in zip(urls, rows, strict=True):
-        site = "".join(url_rules.host_and_path(url))
-        fits = {rule.name for rule in url_rules.default_rules() if re.search(rule.pattern, site)}
+    rows = judged(spark, urls)
+    assert [r.rule for r in rows] == ["example.net/en/", "net/", None, "example.com/de/", "org/fr/", *[None] * 5, "example.net/en/"]
+    assert [r.verdict for r in rows] == ["allow", "block", "allow", "block", "allow", "block"] + ["allow"] * 5
+    assert [r.host for r in rows[:2]] == ["a.example.net", "example.net"] and rows[3].path == "/de/"
+    for row in rows:
+        fits = {rule.name for rule in url_rules.default_rules() if re.search(rule.pattern, row.host + row.path)}
         assert {row.rule, row.pattern} - {None} <= fits and bool(fits) == bool(row.rule or row.pattern)
 
 
-def test_url_rules_for_paths_run():
+def test_url_rules_for_paths_run(spark):
     rule = url_rules.Rule("casino pages", "block", ("casino",), r"/[Cc]asino/", False)
-    index = url_rules.RuleIndex([rule], {})
     urls = ("http://a.org/casino/1", "http://a.org/x/Casino/", "http://a.org/?u=/casino/", "http://casino.org/")
-    assert [index.judge(url)[4] for url in urls] == ["block", "block", "allow", "allow"]
+    assert [r.verdict for r in judged(spark, urls, [rule])] == ["block", "block", "allow", "allow"]
+
+
+def test_url_rules_for_any_host_and_in_any_number(spark):
+    sites = [url_rules.site_rule("block", f"site{i}.com/") for i in range(20_000)]
+    sites += [url_rules.site_rule("block", "пример.рф/"), url_rules.site_rule("block", "-/")]
+    urls = ["http://www.site777.com/a", "http://site20000.com/", "http://a.пример.рф/x", "http://-/x", "http://рф/"]
+    assert [r.rule for r in judged(spark, urls, sites)] == ["site777.com/", None, "пример.рф/", "-/", None]
+    assert [r.verdict for r in judged(spark, urls[:1], [])] == ["allow"]
+    assert judged(spark, []) == []
 
 
 def test_license_scan_finds_what_full_comparison_finds(spark):
