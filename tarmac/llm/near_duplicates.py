@@ -202,7 +202,7 @@ def duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     pairs = left.join(right, apart & once & _alike("l", "r"))
     pairs = pairs.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
 
-    crowded = placed.filter("crowded").select("doc_id", "component").distinct()
+    crowded = stored(placed.filter("crowded").select("doc_id", "component").distinct(), "crowded-documents")
     sets = docs.join(crowded, "doc_id").select("doc_id", "component", _shingles("text", words).alias("shingles"))
     rare = possible_pairs(stored(sets, "crowded-sets"), SIMILARITY_PERCENT)
     pairs = pairs.unionByName(_likely(rare, signatures)).distinct()
