@@ -26,10 +26,19 @@ SLOTS = 1 << 20
 
 def slot_counts(sets: DataFrame) -> np.ndarray:
     """How many set members fall into each of the ``SLOTS`` hash slots."""
-    members = sets.select(F.explode("shingles").alias("member"))
-    found = members.groupBy(F.pmod("member", F.lit(SLOTS)).alias("slot")).count().toArrow()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for members in batch["shingles"]:
+                np.add.at(held, np.asarray(members, dtype=np.int64) % SLOTS, 1)
+        slots = np.flatnonzero(held)
+        yield pd.DataFrame({"slot": slots, "n": held[slots]})
+
+    partial = sets.select("shingles").mapInPandas(count, "slot long, n long")
+    found = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, dtype=np.float32)
-    counts[found["slot"].to_numpy()] = found["count"].to_numpy()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
