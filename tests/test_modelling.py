@@ -153,3 +153,16 @@ def test_text_columns_are_features_by_default(spark):
     validation = m.cross_validate_regressor(table, m.least_squares(), "y", k=3)
     errors = [p.filter("code <> 'rare'").agg(F.max(F.abs(F.col("label") - F.col("prediction")))).first()[0] for p in validation.predictions]
     assert max(errors) < 1e-6 and sum(r.test_rows for r in validation.scores.collect()) == 89
+
+
+def test_final_fit_computes_its_table_once(spark, sf_tiny):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(_: int) -> bool:
+        computed.add(1)
+        return True
+
+    table = m.model_table(spark, sf_tiny)
+    counted = table.filter(F.udf(count, "boolean").asNondeterministic()("FL_NUM"))
+    m.fit_final_forest(counted, num_trees=2, max_depth=1).validation.count()
+    assert computed.value == table.count()
