@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.modeling import features as mf
 from tarmac.modeling.validation import grid_cross_validate, kfold_cross_validate, with_folds
 from tarmac.plans import modelling as m
+from tarmac.plans.common import load_current_flights
 from tests.compare import assert_same
 from tests.conftest import duck_connection
 
@@ -166,3 +167,10 @@ def test_final_fit_computes_its_table_once(spark, sf_tiny):
     counted = table.filter(F.udf(count, "boolean").asNondeterministic()("FL_NUM"))
     m.fit_final_forest(counted, num_trees=2, max_depth=1).validation.count()
     assert computed.value == table.count()
+
+
+def test_flights_are_shuffled_before_they_are_sorted(spark, sf_tiny):
+    plan = load_current_flights(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    # Plans are printed from the last step to the first.
+    assert plan.rindex("Sort ") < plan.index("Exchange")
