@@ -152,3 +152,10 @@ def test_incremental_load_each_file_once(spark, sf_tiny, scratch_dir):
     got = read_loaded_flights(spark, table)
     expected = ontime_csv_ingest(spark, sf_tiny)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_versions_are_shuffled_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([], ONTIME_SCHEMA).repartition(2)
+    plan = cv.merge_versions(rows, rows)._jdf.queryExecution().sparkPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert "WindowGroupLimit" in plan and plan.rindex("WindowGroupLimit") < plan.index("Exchange")
