@@ -41,7 +41,7 @@ SKETCH_BITS = 256
 # Pairs at 80 % similarity differ in 26 sketch bits on average; 57 lies over five deviations above.
 MAX_SKETCH_DIFFERENCE = 57
 PARITY_BITS = 1024
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 # With more documents outside its largest component, a bucket's pairs come from rare shingles.
 CROWD = 32
 

@@ -10,6 +10,7 @@ import time
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -526,3 +527,14 @@ def test_quality_without_rows_of_both_classes(spark):
         model = quality_model.fit(labelled.withColumn("label", F.lit(1)))
         scores = {row[0] for row in texts.select(quality_model.scores(model, "statistics")).collect()}
         assert len(scores) == 1 and inside[0] <= scores.pop() <= inside[1]
+
+
+def test_shingles_of_a_batch_take_little_memory_at_once():
+    # Made-up texts for the test: 4 million characters in all.
+    texts = pd.Series([" ".join(f"w{i * j % 9973}" for j in range(180)) for i in range(4500)])
+    tracemalloc.start()
+    try:
+        assert sum(len(shingles) > 0 for shingles in near_duplicates.shingle_sets(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
