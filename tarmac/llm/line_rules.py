@@ -29,6 +29,8 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 STRETCH_WORDS = 50
 MIN_KEPT_SHARE = 0.7
+# Texts whose results leave a Python worker together.
+FRAME_TEXTS = 500
 
 SYMBOLS = "#*$%&|<>"
 # Marks hung on the end of a word, once emphasis in Markdown is taken off.
@@ -187,7 +189,9 @@ def judge(text: str | None) -> tuple:
 
 def _judge_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        yield result_frame(map(judge, texts), RESULT)
+        # Short frames leave the worker as they are made, so a batch's cleaned texts are never held together.
+        for start in range(0, len(texts), FRAME_TEXTS):
+            yield result_frame(map(judge, texts.iloc[start : start + FRAME_TEXTS]), RESULT)
 
 
 def line_verdict(text: Column | str) -> Column:

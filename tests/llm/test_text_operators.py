@@ -50,6 +50,13 @@ def odd_texts():
     return [base, None, "", base, near, " \n\t ", "one", prose(2, 3000), base.upper(), "é😀 " * 40, prose(3, 60)]
 
 
+def test_line_verdicts_leave_the_worker_in_short_frames():
+    texts = pd.Series([f"word {i}" for i in range(1200)] + [None])
+    frames = list(line_rules._judge_batches(iter([texts])))
+    assert max(map(len, frames)) <= line_rules.FRAME_TEXTS and sum(map(len, frames)) == 1201
+    assert [n for frame in frames for n in frame["n_words"]] == [2] * 1200 + [0]
+
+
 def test_line_rules_counts_and_verdicts():
     clean = prose(4, 40)
     n_words, chars, symbols, repeated_lines, repeated, failed, _, kept, _ = line_rules.judge(f"{clean}\n{clean}\n")
