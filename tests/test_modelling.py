@@ -174,3 +174,15 @@ def test_flights_are_shuffled_before_they_are_sorted(spark, sf_tiny):
     assert plan.count("Exchange") == 1
     # Plans are printed from the last step to the first.
     assert plan.rindex("Sort ") < plan.index("Exchange")
+
+
+def test_batch_predictions_equal_the_pipelines_own(spark, final_forest):
+    from pyspark.ml import PipelineModel
+    from tarmac.modeling.forest_prefixes import with_predictions
+
+    rows = final_forest.validation.drop("features", "prediction").limit(300).cache()
+    expected = PipelineModel(final_forest.model.stages).transform(rows)
+    found = with_predictions(final_forest.model, rows)
+    assert found.columns == expected.columns
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
