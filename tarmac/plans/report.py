@@ -20,7 +20,7 @@ from tarmac.plans import features as fe
 from tarmac.plans import modelling as md
 from tarmac.plans import profiles as pr
 from tarmac.plans.common import load_current_flights
-from tarmac.session import artifact_path
+from tarmac.session import artifact_path, gathered
 
 # Report tables computed from the current flights, by output name.
 CURRENT_FLIGHT_REPORTS = {
@@ -66,7 +66,7 @@ RAW_REPORTS = {
 
 def write_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the folder's current flights once, partitioned by year, and read them back."""
-    current = load_current_flights(spark, data_dir).hint("rebalance", "YEAR")
+    current = gathered(load_current_flights(spark, data_dir), "YEAR")
     current.write.mode("errorifexists").partitionBy("YEAR").parquet(path)
     return spark.read.parquet(path)
 
