@@ -11,25 +11,26 @@ rows give equal ids. Only the text column is read.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import result_frame
-
 MARKER = "▁"
 RESULT = "ids array<int>, n_tokens long, round_trip boolean, parity boolean"
+RESULT_ARROW = pa.struct({"ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "round_trip": pa.bool_(), "parity": pa.bool_()})
 # Texts encoded by one library call; bounds the memory that a batch of long documents takes.
 CALL_CHARS = 2_000_000
-# Words kept per worker, about 40 MB: the first ones met, which hold the frequent ones.
-MAX_WORDS = 200_000
+# Words kept per worker, about 20 MB: the first ones met, which hold the frequent ones.
+MAX_WORDS = 100_000
 LINE_WORDS = 1000
-FRAME_TEXTS = 500
+# Texts whose results leave a Python worker together.
+PART_TEXTS = 200
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -183,6 +184,24 @@ def _calls(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
+def give_back_memory() -> None:
+    """Return what the libraries have freed to the system; an idle worker would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def encoded_parts(pieces: PieceCodec, batch: pa.Array) -> Iterator[pa.Array]:
+    """Results for a batch of texts, a few texts at a time.
+
+    Neither the batch's texts, at up to four bytes a character in Python, nor their ids are ever held together.
+    """
+    for start in range(0, len(batch), PART_TEXTS):
+        texts = [text or "" for text in batch.slice(start, PART_TEXTS).to_pylist()]
+        yield pa.array([(ids, len(ids), same, parity) for ids, same, parity in pieces.encode(texts)], RESULT_ARROW)
+        give_back_memory()
+
+
 def encoded(text: Column | str, model_path: str, threads: int = 2) -> Column:
     """Struct of ``ids``, ``n_tokens``, ``round_trip`` and ``parity`` for each text.
 
@@ -193,13 +212,9 @@ def encoded(text: Column | str, model_path: str, threads: int = 2) -> Column:
     with open(model_path, "rb") as file:
         model = file.read()
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            # Short frames leave the worker as they are made, so a batch's ids are never held together.
-            for start in range(0, len(texts), FRAME_TEXTS):
-                part = [text or "" for text in texts.iloc[start : start + FRAME_TEXTS]]
-                rows = [(ids, len(ids), same, parity) for ids, same, parity in codec(model, threads).encode(part)]
-                yield result_frame(rows, RESULT)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from encoded_parts(codec(model, threads), batch)
 
-    return F.pandas_udf(encode, RESULT).asNondeterministic()(text)
+    return F.arrow_udf(encode, RESULT).asNondeterministic()(text)
 

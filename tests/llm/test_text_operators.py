@@ -11,6 +11,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,22 @@ def test_quality_model_separates_held_out_noise(spark):
     assert len(quality_model.text_statistics(None)) == len(quality_model.FEATURES)
 
 
+def test_a_batch_is_encoded_a_few_texts_at_a_time():
+    class Counting:
+        most = 0
+
+        def encode(self, texts):
+            self.most = max(self.most, len(texts))
+            return ((np.arange(len(text), dtype=np.int32), True, True) for text in texts)
+
+    pieces, texts = Counting(), [*["ab"] * 1000, None, ""]
+    parts = list(piece_codec.encoded_parts(pieces, pa.array(texts)))
+    assert pieces.most <= 200 and max(map(len, parts)) <= 200
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["ids"] for row in rows] == [[0, 1]] * 1000 + [[], []]
+    assert [row["n_tokens"] for row in rows] == [2] * 1000 + [0, 0]
+
+
 def test_piece_codec_round_trip_and_parity():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         codec = piece_codec.codec(file.read())
