@@ -102,3 +102,8 @@ def test_model_refresh(spark, sf_tiny):
     assert rows["refreshed"]["train_rows"] > rows["current"]["train_rows"] > 0
     best = min(rows, key=lambda name: (rows[name]["rmse"], name))
     assert [name for name in rows if rows[name]["promoted"]] == [best]
+
+
+def test_flights_by_year_are_shuffled_once(spark, sf_tiny):
+    plan = fc.flights_by_year(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
