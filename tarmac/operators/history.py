@@ -29,8 +29,12 @@ def earlier_delays(flights: DataFrame, keys: list[str], prefix: str, days: int)
 
 def with_delay_history(flights: DataFrame, days: int = 28) -> DataFrame:
     """Add how many flights of the same route, carrier and origin landed in the days before, and how late on average."""
+    # All are summed from the given flights: from joined ones, each history would repeat the joins before it.
+    # A route has few flights a day, so one shuffle of its flights serves both the sums of days and the window over them.
+    rows = {"route": flights.repartition(*HISTORIES["route"])}
+    earlier = {prefix: earlier_delays(rows.get(prefix, flights), keys, prefix, days) for prefix, keys in HISTORIES.items()}
     for prefix, keys in HISTORIES.items():
-        flights = flights.join(earlier_delays(flights, keys, prefix, days), [*keys, "FL_DATE"])
+        flights = flights.join(earlier[prefix], [*keys, "FL_DATE"])
     return flights
 
 

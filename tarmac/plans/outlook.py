@@ -15,7 +15,7 @@ from tarmac.operators.schedule import with_departure_time_features
 from tarmac.operators.versions import current_flights
 from tarmac.plans.common import load_current_flights, with_current
 from tarmac.schema import FLIGHT_KEY
-from tarmac.session import artifact_path, cut_lineage
+from tarmac.session import artifact_path, cut_lineage, written_copy
 from tarmac.sources.csv_lines import parse_csv_lines
 from tarmac.sources.tables import read_ontime_lines, read_table
 
@@ -170,8 +170,8 @@ def late_arrival_risk(spark: SparkSession, data_dir: str, model_path: str | None
     Learnt from all earlier years; the fitted model is saved at ``model_path``.
     """
     columns = ["DEST", "ARR_DELAY", "DISTANCE", "CRS_DEP_TIME"]
-    flights = cut_lineage(load_current_flights(spark, data_dir).select(*FLIGHT_KEY, *columns))
-    rows = cut_lineage(known_before_departure(flights))
+    flights = written_copy(load_current_flights(spark, data_dir).select(*FLIGHT_KEY, *columns), "risk-flights")
+    rows = written_copy(known_before_departure(flights), "risk-inputs")
     last = F.year("FL_DATE") == F.lit(rows.agg(F.max(F.year("FL_DATE"))).first()[0])
     learnt = rows.filter(~last & F.col("late").isNotNull())
     result = rows.filter(last).select(*FLIGHT_KEY, "late")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.history import taxi_queues
+from tarmac.operators.history import HISTORIES, taxi_queues, with_delay_history
 from tarmac.plans import outlook as ol
 from tests.compare import assert_same
 from tests.conftest import duck_connection
@@ -46,3 +46,9 @@ def test_late_arrival_risk(spark, sf_small):
     assert known[0] < base * 1.02
     assert rows.count() == flights.filter("YEAR = 2007").count()
     assert rows.filter("probability is null or not probability between 0 and 1").isEmpty()
+
+
+def test_delay_history_joins_each_history_once(spark):
+    flights = spark.createDataFrame([], "FL_DATE date, UNIQUE_CARRIER string, ORIGIN string, DEST string, ARR_DELAY double")
+    plan = with_delay_history(flights)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == len(HISTORIES)
